@@ -91,10 +91,10 @@ def slots_met(compliance: DataFrame, keys: list[str] | None = None) -> DataFrame
 
 def margin_floor_by_hour(lists: DataFrame, stats: DataFrame) -> DataFrame:
     """Per day type and hour, the 5th percentile of listed sites' median margins."""
-    s = stats.select("day_type", "site_id", "hour", "margin")
+    s = stats.select("day_type", "site_id", "hour", "margin", F.lit(1).alias("_hit"))
     rows = lists.select("day_type", "hour", "site_id", "row_id")
     joined = rows.join(s, ["day_type", "site_id", "hour"], "left")
-    per_row = joined.groupBy("day_type", "hour", "row_id").agg(F.count("margin").alias("_found"))
+    per_row = joined.groupBy("day_type", "hour", "row_id").agg(F.count("_hit").alias("_found"))
     found = per_row.groupBy("day_type", "hour").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_found") > 0).alias("with_stats")
     )

@@ -119,20 +119,3 @@ def duplicate_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs (NaN included) per column of the extract."""
     return quality.null_counts(tables(spark, data_dir).speed_tests)
-
-
-def site_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct site, plan, beam and phase combinations of the recent window."""
-    from linkaudit.operators import profile
-
-    return profile.site_master(recent(spark, data_dir))
-
-
-def register_class_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register sites of the class the monthly reports are restricted to."""
-    from linkaudit.config import REPORT_SITE_CLASS
-    from linkaudit.operators import reports
-
-    return reports.class_sites(tables(spark, data_dir).site_register, REPORT_SITE_CLASS)
-
-

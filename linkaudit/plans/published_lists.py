@@ -13,6 +13,8 @@ from linkaudit.config import PRODUCTION, RAN, WEEKEND, WORKDAY
 from linkaudit.functions.dates import is_weekend
 from linkaudit.operators import evaluate, prepare, profile, published, repair, stats
 from linkaudit.plans.common import history, recent, tables
+from linkaudit.plans.cleaning import EXTRACT_HISTORY_SQL, RECENT_TESTS_SQL
+from linkaudit.plans.statistics import SITE_HOUR_STATS_SQL
 from linkaudit.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,115 @@ FROM per GROUP BY day_type, hour
 """
 
 
+CURRENT_SCHEDULE_EXPORT_SQL = f"""
+SELECT day_type, site_id, plan, hour FROM ({CURRENT_LISTS_SQL}) ORDER BY day_type, hour, site_id
+"""
+
+SCHEDULE_MATCH_SQL = f"""
+SELECT seq, site_id, plan, test_date, hour, status, down_kbps, up_kbps, meets_plan, meets_up, meets_down, day_type
+FROM ({EXTRACT_HISTORY_SQL}) h
+WHERE EXISTS (SELECT 1 FROM ({CURRENT_LISTS_SQL}) c
+              WHERE c.day_type = h.day_type AND c.site_id = h.site_id AND c.hour = h.hour)
+"""
+
+_SCENARIOS = f"""
+SELECT 'fleet' AS scenario, * FROM ({EXTRACT_HISTORY_SQL})
+UNION ALL
+SELECT 'schedule', * FROM ({EXTRACT_HISTORY_SQL}) h
+WHERE EXISTS (SELECT 1 FROM ({CURRENT_LISTS_SQL}) c
+              WHERE c.day_type = h.day_type AND c.site_id = h.site_id AND c.hour = h.hour)
+"""
+
+SCHEDULE_BACKTEST_SQL = f"""
+SELECT scenario, count(DISTINCT site_id) AS sites, count(*) AS tests,
+  (count(*) FILTER (WHERE status = 'E'))::DOUBLE / count(*) AS success_share,
+  (count(*) FILTER (WHERE source = 'principal'))::DOUBLE / count(*) AS principal_share,
+  (count(*) FILTER (WHERE status = 'E' AND meets_plan = 'SI'))::DOUBLE / count(*) FILTER (WHERE status = 'E')
+    AS plan_pass_share,
+  (count(*) FILTER (WHERE status = 'E' AND meets_up = 'SI'))::DOUBLE / count(*) FILTER (WHERE status = 'E')
+    AS up_pass_share,
+  (count(*) FILTER (WHERE status = 'E' AND meets_down = 'SI'))::DOUBLE / count(*) FILTER (WHERE status = 'E')
+    AS down_pass_share
+FROM ({_SCENARIOS}) GROUP BY scenario
+"""
+
+SCHEDULE_SLOT_COMPLIANCE_SQL = f"""
+WITH p AS (
+  SELECT scenario, plan, hour, quantile_cont(down_kbps, 0.05) AS down_p05, quantile_cont(up_kbps, 0.05) AS up_p05
+  FROM ({_SCENARIOS}) WHERE status = 'E' AND plan IS NOT NULL GROUP BY ALL
+)
+SELECT p.scenario, p.plan, p.hour, p.down_p05, p.up_p05,
+       (CASE WHEN p.down_p05 >= l.down_limit THEN 1 ELSE 0 END)::INT AS down_ok,
+       (CASE WHEN p.up_p05 >= l.up_limit THEN 1 ELSE 0 END)::INT AS up_ok
+FROM p LEFT JOIN plan_limits l ON p.plan = l.plan
+"""
+
+SCHEDULE_SLOTS_MET_SQL = f"""
+SELECT scenario, plan, sum(down_ok)::BIGINT AS down_hours, sum(up_ok)::BIGINT AS up_hours, count(*) AS hours
+FROM ({SCHEDULE_SLOT_COMPLIANCE_SQL}) GROUP BY ALL
+"""
+
+_LAST_BEAM = f"SELECT site_id, arg_max_null(beam, seq) AS beam FROM ({RECENT_TESTS_SQL}) GROUP BY site_id"
+
+BEAM_OVERLOAD_SQL = f"""
+SELECT c.day_type, c.hour, b.beam, count(*) AS sites, count(*) - 18 AS excess
+FROM ({CURRENT_LISTS_SQL}) c JOIN ({_LAST_BEAM}) b USING (site_id)
+WHERE b.beam IS NOT NULL AND b.beam <> -1
+GROUP BY ALL HAVING count(*) > 18
+"""
+
+SCHEDULE_CROSSTAB_SQL = f"""
+WITH x AS (
+  SELECT c.day_type, CAST(c.hour AS VARCHAR) AS h, coalesce(CAST(b.beam AS VARCHAR), 'none') AS b
+  FROM ({CURRENT_LISTS_SQL}) c LEFT JOIN ({_LAST_BEAM}) b USING (site_id)
+)
+SELECT day_type, h AS hour_label, b AS beam_label, count(*) AS rows FROM x GROUP BY ALL
+UNION ALL SELECT day_type, h, 'Total', count(*) FROM x GROUP BY day_type, h
+UNION ALL SELECT day_type, 'Total', b, count(*) FROM x GROUP BY day_type, b
+UNION ALL SELECT day_type, 'Total', 'Total', count(*) FROM x GROUP BY day_type
+"""
+
+GOOD_BAD_TABLE_SQL = f"""
+WITH hl AS (
+  SELECT day_type, site_id,
+    CASE WHEN count(*) FILTER (WHERE meets_plan IN ('SI', 'NO')) = 0 THEN 'CRITICO'
+         WHEN count(*) FILTER (WHERE meets_plan = 'NO') = 0 THEN 'BUENO'
+         WHEN count(*) FILTER (WHERE meets_plan = 'SI') = 0 THEN 'CRITICO'
+         ELSE 'REGULAR' END AS health
+  FROM ({RECENT_TESTS_SQL}) WHERE status = 'E' GROUP BY ALL
+), x AS (
+  SELECT c.day_type, c.hour, coalesce(hl.health, 'CRITICO') AS health
+  FROM ({CURRENT_LISTS_SQL}) c LEFT JOIN hl USING (day_type, site_id)
+)
+SELECT day_type, CAST(hour AS VARCHAR) AS hour_label, count(*) FILTER (WHERE health <> 'CRITICO') AS good,
+       count(*) FILTER (WHERE health = 'CRITICO') AS bad, count(*) AS total FROM x GROUP BY day_type, hour
+UNION ALL
+SELECT day_type, 'Total', count(*) FILTER (WHERE health <> 'CRITICO'), count(*) FILTER (WHERE health = 'CRITICO'),
+       count(*) FROM x GROUP BY day_type
+"""
+
+MARGIN_FLOOR_BY_HOUR_SQL = f"""
+WITH st AS ({SITE_HOUR_STATS_SQL}),
+cur AS ({CURRENT_LISTS_SQL}),
+j AS (SELECT cur.row_id, cur.day_type, cur.hour, st.margin, st.site_id AS found
+      FROM cur LEFT JOIN st ON st.day_type = cur.day_type AND st.site_id = cur.site_id AND st.hour = cur.hour),
+r AS (SELECT day_type, hour, row_id, count(found) AS f FROM j GROUP BY ALL)
+SELECT p.day_type, p.hour, p.margin_p05, q.rows, q.with_stats FROM
+  (SELECT day_type, hour, quantile_cont(margin, 0.05) AS margin_p05 FROM j GROUP BY ALL) p
+  JOIN (SELECT day_type, hour, count(*) AS rows, count(*) FILTER (WHERE f > 0) AS with_stats FROM r GROUP BY ALL) q
+  USING (day_type, hour)
+"""
+
+SCHEDULE_FRESHNESS_SQL = """
+WITH h AS (SELECT DISTINCT make_date(year, month, day) AS d FROM holiday_calendar),
+t AS (SELECT CASE WHEN isodow(DATE '2026-11-02') >= 6 OR DATE '2026-11-02' IN (SELECT d FROM h)
+                  THEN 'fds' ELSE 'hab' END AS as_of_type)
+SELECT day_type, max(published_at) AS last_written, day_type = t.as_of_type AS for_as_of,
+       day_type = t.as_of_type AND CAST(max(published_at) AS DATE) <> DATE '2026-11-02' AS stale
+FROM published_schedule, t GROUP BY day_type, t.as_of_type
+"""
+
+
 def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.current_lists(tables(spark, data_dir).published_schedule)
 

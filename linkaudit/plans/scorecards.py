@@ -11,22 +11,22 @@ from linkaudit import session
 from linkaudit.config import PRINCIPAL, WEEKEND, WEEKEND_WINDOW_DAYS, WINDOW_DAYS, WORKDAY
 from linkaudit.operators import prepare, profile, scorecard
 from linkaudit.plans.common import history, tables, window_of
+from linkaudit.plans.cleaning import EXTRACT_HISTORY_SQL, RECENT_TESTS_SQL
 from linkaudit.sources import sinks
 
-# Reference SQL (DuckDB) of the working-day scorecard, given a view
-# ``recent_tests`` holding the 14-day window.
-WORKDAY_SCORECARD_SQL = """
-WITH cells AS (
+# Reference SQL (DuckDB) of a scorecard body over CTEs ``cellsrc`` (tests to
+# score) and ``profsrc`` (rows the profiles come from).
+_SCORECARD_BODY = """
+cells AS (
   SELECT site_id, hour,
          count(down_kbps) AS nd, count(up_kbps) AS nu,
          quantile_cont(down_kbps, [0.5, 0.2, 0.1]) AS qd,
          quantile_cont(up_kbps, [0.5, 0.2, 0.1]) AS qu
-  FROM recent_tests WHERE source = 'principal' AND day_type = 'hab'
-  GROUP BY site_id, hour
+  FROM cellsrc GROUP BY site_id, hour
 ), prof AS (
-  SELECT site_id, arg_max(plan, seq) AS plan, arg_max(up_limit, seq) AS up_limit,
-         arg_max(down_limit, seq) AS down_limit
-  FROM recent_tests GROUP BY site_id
+  SELECT site_id, arg_max_null(plan, seq) AS plan, arg_max_null(up_limit, seq) AS up_limit,
+         arg_max_null(down_limit, seq) AS down_limit
+  FROM profsrc GROUP BY site_id
 ), q AS (
   SELECT c.site_id, c.hour, p.plan, p.down_limit, p.up_limit,
     CASE WHEN nd = 0 THEN NULL WHEN nd <= 5 THEN qd[1] WHEN nd <= 10 THEN qd[2] ELSE qd[3] END AS down_q,
@@ -56,6 +56,47 @@ SELECT site_id, hour, plan, down_limit, up_limit, down_q, up_q, meets_down, meet
 FROM g
 """
 
+WORKDAY_SCORECARD_SQL = f"""
+WITH rec AS ({RECENT_TESTS_SQL}),
+cellsrc AS (SELECT * FROM rec WHERE source = 'principal' AND day_type = 'hab'),
+profsrc AS (SELECT * FROM rec),
+{_SCORECARD_BODY}"""
+
+WEEKEND_SCORECARD_SQL = f"""
+WITH hist AS ({EXTRACT_HISTORY_SQL}),
+last AS (SELECT max(CAST(test_time AS DATE)) AS d FROM speed_tests),
+profsrc AS (SELECT * FROM ({RECENT_TESTS_SQL})),
+cellsrc AS (
+  SELECT hist.* FROM hist, last
+  WHERE source = 'principal' AND day_type = 'fds'
+    AND test_date >= last.d - INTERVAL 28 DAY AND test_date < last.d),
+{_SCORECARD_BODY}"""
+
+_SUMMARY = """
+SELECT site_id, plan,
+       count(*) FILTER (WHERE meets_plan = 'SI') AS hours_met,
+       count(*) FILTER (WHERE meets_plan = 'NO') AS hours_failed,
+       (count(*) FILTER (WHERE meets_plan = 'NO'))::DOUBLE / count(*) AS fail_share,
+       CASE WHEN count(*) FILTER (WHERE meets_plan = 'SI') = 0 THEN 'CRITICO'
+            WHEN count(*) FILTER (WHERE meets_plan = 'NO') = 0 THEN 'BUENO'
+            ELSE 'REGULAR' END AS health
+FROM sc WHERE plan IS NOT NULL GROUP BY site_id, plan
+"""
+
+WORKDAY_SITE_SUMMARY_SQL = f"WITH sc AS ({WORKDAY_SCORECARD_SQL}) {_SUMMARY}"
+WEEKEND_SITE_SUMMARY_SQL = f"WITH sc AS ({WEEKEND_SCORECARD_SQL}) {_SUMMARY}"
+
+LATEST_PROFILES_SQL = f"""
+SELECT site_id, arg_max_null(plan, seq) AS plan, arg_max_null(up_limit, seq) AS up_limit,
+       arg_max_null(down_limit, seq) AS down_limit
+FROM ({RECENT_TESTS_SQL}) GROUP BY site_id
+"""
+
+SCORECARD_PREVIEW_SQL = f"""
+SELECT site_id, hour, plan, down_q, up_q, meets_plan, near
+FROM ({WORKDAY_SCORECARD_SQL}) ORDER BY site_id, hour LIMIT 14
+"""
+
 
 def score(cells_source: DataFrame, profile_source: DataFrame, day_type: str) -> DataFrame:
     """Scorecard of principal tests of one day type, profiles from another frame."""
