@@ -168,3 +168,26 @@ def test_duplicate_rows_nan_and_null_equal(spark):
     df = spark.createDataFrame(rows, "seq long, site_id string, x double")
     got = sorted((r.seq, r.first_seq) for r in quality.duplicate_rows(df).collect())
     assert got == [(2, 1), (4, 3)]
+
+
+def test_dedup_keeps_first_copy_with_its_own_values(spark):
+    # Copies of one test that differ outside the key: the lowest seq wins whole,
+    # NULL strings survive, and a key holding only one row is kept as it is.
+    rows = [
+        (7, 1, "x", 10, "phase b"),
+        (3, 1, "x", 11, None),
+        (9, 1, "x", 12, "phase a"),
+        (5, 2, "x", 13, "phase a"),
+        (4, 2, None, 14, "phase c"),
+        (6, 2, None, 15, "phase a"),
+    ]
+    df = spark.createDataFrame(rows, "seq long, site_id long, status string, beam int, phase string")
+    got = sorted(tuple(r) for r in prepare.dedup_tests(df, ["site_id", "status"]).collect())
+    assert got == [(3, 1, "x", 11, None), (4, 2, None, 14, "phase c"), (5, 2, "x", 13, "phase a")]
+
+
+def test_dedup_falls_back_for_nested_columns(spark):
+    rows = [(2, 1, [1, 2], "b"), (1, 1, [3], "a"), (3, 2, None, "c")]
+    df = spark.createDataFrame(rows, "seq long, site_id long, tags array<int>, phase string")
+    got = sorted((r.seq, r.tags, r.phase) for r in prepare.dedup_tests(df, ["site_id"]).collect())
+    assert got == [(1, [3], "a"), (3, None, "c")]
