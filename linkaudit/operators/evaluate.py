@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkaudit.config import PRINCIPAL, RAN, YES
 from linkaudit.functions.speed import share
 from linkaudit.operators.joins import checked_broadcast
+from linkaudit.operators.quantiles import exact_percentiles
 
 P05 = 0.05
 
@@ -58,11 +59,20 @@ def backtest_indicators(matched: DataFrame, keys: list[str] | None = None) -> Da
 
 
 def slot_compliance(matched: DataFrame, plan_limits: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per plan and hour, whether the 5th-percentile speeds reach the plan limits."""
+    """Per plan and hour, whether the 5th-percentile speeds reach the plan limits.
+
+    A plan-hour over the whole history is a large group, so the exact
+    percentile is spread by value (:func:`exact_percentiles`).
+    """
     keys = keys or []
     ran = matched.where((F.col("status") == RAN) & F.col("plan").isNotNull())
-    p = ran.groupBy(*keys, "plan", "hour").agg(
-        F.percentile("down_kbps", P05).alias("down_p05"), F.percentile("up_kbps", P05).alias("up_p05")
+    group = [*keys, "plan", "hour"]
+    q = exact_percentiles(ran, group, ["down_kbps", "up_kbps"], [P05])
+    p = (
+        ran.select(*group)
+        .distinct()
+        .join(q, group, "left")
+        .select(*group, F.get("down_kbps", 0).alias("down_p05"), F.get("up_kbps", 0).alias("up_p05"))
     )
     limits = checked_broadcast(
         plan_limits.select("plan", F.col("down_limit").alias("_dl"), F.col("up_limit").alias("_ul"))

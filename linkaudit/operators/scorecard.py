@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.config import CRITICAL, FAIR, GOOD, NO, YES
+from linkaudit.operators.quantiles import exact_percentiles
 from linkaudit.functions.speed import (
     ADAPTIVE_QUANTILES,
     at_least,
@@ -42,17 +43,15 @@ def adaptive_quantiles(
     """Per group, a quantile of each speed chosen by its non-null count.
 
     At most 5 values use the median, 6 to 10 the 0.2 quantile, more the 0.1
-    quantile, all linearly interpolated.  ``percentile`` is exact and keeps a
-    count per distinct value, so its buffer is bounded by the speed
-    resolution, not by the number of tests of a busy site.
+    quantile, all linearly interpolated.  The counts are one partial
+    aggregate; the exact quantiles are spread by value, so a site holding a
+    large share of all tests is not gathered in one task.
     """
-    qs = F.array(*[F.lit(q) for q in ADAPTIVE_QUANTILES])
-    aggs = [F.count(F.lit(1)).alias("tests")]
-    for c in speeds:
-        aggs += [F.percentile(c, qs).alias(f"_q_{c}"), F.count(c).alias(f"_n_{c}")]
+    aggs = [F.count(F.lit(1)).alias("tests")] + [F.count(c).alias(f"_n_{c}") for c in speeds]
     grouped = tests.groupBy(*keys).agg(*aggs)
+    q = exact_percentiles(tests, keys, list(speeds), list(ADAPTIVE_QUANTILES), [f"_q_{c}" for c in speeds])
     names = {"down_kbps": "down_q", "up_kbps": "up_q"}
-    return grouped.select(
+    return grouped.join(q, keys, "left").select(
         *keys,
         "tests",
         *[quantile_by_count(f"_n_{c}", f"_q_{c}").alias(names.get(c, f"{c}_q")) for c in speeds],
