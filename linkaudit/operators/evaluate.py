@@ -68,12 +68,7 @@ def slot_compliance(matched: DataFrame, plan_limits: DataFrame, keys: list[str]
     ran = matched.where((F.col("status") == RAN) & F.col("plan").isNotNull())
     group = [*keys, "plan", "hour"]
     q = exact_percentiles(ran, group, ["down_kbps", "up_kbps"], [P05])
-    p = (
-        ran.select(*group)
-        .distinct()
-        .join(q, group, "left")
-        .select(*group, F.get("down_kbps", 0).alias("down_p05"), F.get("up_kbps", 0).alias("up_p05"))
-    )
+    p = q.select(*group, F.get("down_kbps", 0).alias("down_p05"), F.get("up_kbps", 0).alias("up_p05"))
     limits = checked_broadcast(
         plan_limits.select("plan", F.col("down_limit").alias("_dl"), F.col("up_limit").alias("_ul"))
     )

@@ -16,9 +16,11 @@ into one reducer.  Here the work is spread by value instead:
 4. The narrowed ranges are small: their values are numbered by a window and
    the value at each rank is read off.
 
-The result equals ``percentile`` (linear interpolation between the two
-closest ranks).  NULL and NaN values are ignored, and groups without a value
-get no row: callers left-join the result to their groups.
+The value-count table is stored once in the checkpoint folder, so the
+input is evaluated a single time however many refinement rounds run.  The
+result equals ``percentile`` (linear interpolation between the two closest
+ranks) for every group of the input; NULL and NaN values are ignored and a
+column without values in a group gives NULL.
 """
 
 from __future__ import annotations
@@ -63,35 +65,34 @@ def exact_percentiles(
     columns: list[str],
     probs: list[float],
     names: list[str] | None = None,
+    count_names: list[str] | None = None,
+    rows_name: str | None = None,
     final_distinct: int = FINAL_DISTINCT,
     buckets: int = BUCKETS,
     max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Per group of ``keys``: ``array<double>`` of the ``probs`` of each column.
 
-    Column ``columns[i]`` yields ``names[i]`` (default: the column name).
-    A group with no value in any column gets no row; one whose column ``c``
-    is all NULL gets NULL there.
+    Column ``columns[i]`` yields ``names[i]`` (default: the column name) and,
+    when ``count_names`` is given, its non-null count as ``count_names[i]``;
+    ``rows_name`` adds the group's row count.
     """
     names = names or list(columns)
     gk = [*keys, "_m"]
     stacked = F.explode(
         F.array(*[F.struct(F.lit(i).alias("_m"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])
     )
-    values = (
-        df.select(*keys, stacked.alias("_s"))
-        .select(*keys, "_s._m", "_s._v")
-        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    values = df.select(*keys, stacked.alias("_s")).select(
+        *keys, "_s._m", F.when(~F.isnan("_s._v"), F.col("_s._v")).alias("_v")
     )
-    counts = values.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c"))
-
-    sizes = session.cut_lineage(
-        counts.groupBy(*gk).agg(
-            F.sum("_c").alias("_n"),
-            F.count(F.lit(1)).alias("_d"),
-            F.min("_v").alias("_lo"),
-            F.max("_v").alias("_hi"),
-        )
+    table = session.cut_lineage(values.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    counts = table.where(F.col("_v").isNotNull())
+
+    sizes = counts.groupBy(*gk).agg(
+        F.sum("_c").alias("_n"),
+        F.count(F.lit(1)).alias("_d"),
+        F.min("_v").alias("_lo"),
+        F.max("_v").alias("_hi"),
     )
     positions = [(F.col("_n") - 1).cast("double") * F.lit(float(p)) for p in probs]
     ranks = F.array_distinct(
@@ -149,10 +150,14 @@ def exact_percentiles(
         return F.when((lower == higher) | (lo_v == hi_v), lo_v).otherwise(mixed)
 
     per_column = sizes.select(*gk, "_n").join(at_rank, gk).select(
-        *gk, F.array(*[interpolate(pos) for pos in positions]).alias("_q")
-    )
-    if len(columns) == 1:
-        return per_column.select(*keys, F.col("_q").alias(names[0]))
-    return per_column.groupBy(*keys).agg(
-        *[F.first(F.when(F.col("_m") == i, F.col("_q")), ignorenulls=True).alias(n) for i, n in enumerate(names)]
+        *gk, "_n", F.array(*[interpolate(pos) for pos in positions]).alias("_q")
     )
+    aggs = [F.first(F.when(F.col("_m") == i, F.col("_q")), ignorenulls=True).alias(n) for i, n in enumerate(names)]
+    for i, n in enumerate(count_names or []):
+        aggs.append(F.coalesce(F.sum(F.when(F.col("_m") == i, F.col("_n"))), F.lit(0)).cast("long").alias(n))
+    wide_q = per_column.groupBy(*keys).agg(*aggs)
+    groups = table.where(F.col("_m") == 0).groupBy(*keys).agg(F.sum("_c").alias("_rows"))
+    out = groups.join(wide_q, keys, "left")
+    fixed = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in count_names or []]
+    rows = [F.col("_rows").alias(rows_name)] if rows_name else []
+    return out.select(*keys, *names, *fixed, *rows)

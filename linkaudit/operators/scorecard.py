@@ -43,15 +43,21 @@ def adaptive_quantiles(
     """Per group, a quantile of each speed chosen by its non-null count.
 
     At most 5 values use the median, 6 to 10 the 0.2 quantile, more the 0.1
-    quantile, all linearly interpolated.  The counts are one partial
-    aggregate; the exact quantiles are spread by value, so a site holding a
-    large share of all tests is not gathered in one task.
+    quantile, all linearly interpolated.  The exact quantiles are spread by
+    value, so a site holding a large share of all tests is not gathered in
+    one task.
     """
-    aggs = [F.count(F.lit(1)).alias("tests")] + [F.count(c).alias(f"_n_{c}") for c in speeds]
-    grouped = tests.groupBy(*keys).agg(*aggs)
-    q = exact_percentiles(tests, keys, list(speeds), list(ADAPTIVE_QUANTILES), [f"_q_{c}" for c in speeds])
+    q = exact_percentiles(
+        tests,
+        keys,
+        list(speeds),
+        list(ADAPTIVE_QUANTILES),
+        names=[f"_q_{c}" for c in speeds],
+        count_names=[f"_n_{c}" for c in speeds],
+        rows_name="tests",
+    )
     names = {"down_kbps": "down_q", "up_kbps": "up_q"}
-    return grouped.join(q, keys, "left").select(
+    return q.select(
         *keys,
         "tests",
         *[quantile_by_count(f"_n_{c}", f"_q_{c}").alias(names.get(c, f"{c}_q")) for c in speeds],
