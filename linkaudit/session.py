@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,10 +38,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return the stored copy.
+def _parquet_storable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.NullType):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_parquet_storable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _parquet_storable(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return _parquet_storable(dtype.keyType) and _parquet_storable(dtype.valueType)
+    return True
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store ``df`` as a Parquet table in the checkpoint folder; return it read back.
+
+    One job computes and writes the rows (a reliable ``checkpoint`` would
+    compute them twice), the stored files survive the loss of executors, and
+    later plans see their real size, so adaptive execution can pick
+    broadcast joins from it.  Types Parquet cannot hold fall back to a
+    reliable checkpoint.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if not all(_parquet_storable(f.dataType) for f in df.schema.fields):
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
