@@ -14,7 +14,8 @@ into one reducer.  Here the work is spread by value instead:
    (one small aggregate, at most ``BUCKETS`` rows per range) narrows it to
    the bucket containing the rank, keeping the count of values below.
 4. The narrowed ranges are small: their values are numbered by a window and
-   the value at each rank is read off.
+   the value at each rank is read off.  Groups that are small from the
+   start (the usual case) skip straight to this step.
 
 The value-count table is stored once in the checkpoint folder, so the
 input is evaluated a single time however many refinement rounds run.  The
@@ -59,35 +60,48 @@ def _holds_rank() -> Column:
     return (start <= F.col("_r")) & (F.col("_r") < start + F.col("_c"))
 
 
-def exact_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    columns: list[str],
-    probs: list[float],
-    names: list[str] | None = None,
-    count_names: list[str] | None = None,
-    rows_name: str | None = None,
-    final_distinct: int = FINAL_DISTINCT,
-    buckets: int = BUCKETS,
-    max_levels: int = MAX_LEVELS,
-) -> DataFrame:
-    """Per group of ``keys``: ``array<double>`` of the ``probs`` of each column.
+def _interpolate(pos: Column, lo_v: Column, hi_v: Column) -> Column:
+    """``percentile``'s blend of the values at ``floor(pos)`` and ``ceil(pos)``."""
+    lower, higher = F.floor(pos), F.ceil(pos)
+    mixed = (higher - pos) * lo_v + (pos - lower) * hi_v
+    return F.when((lower == higher) | (lo_v == hi_v), lo_v).otherwise(mixed)
 
-    Column ``columns[i]`` yields ``names[i]`` (default: the column name) and,
-    when ``count_names`` is given, its non-null count as ``count_names[i]``;
-    ``rows_name`` adds the group's row count.
+
+def _narrow(table: DataFrame, gk: list[str], probs: list[float]) -> DataFrame:
+    """Groups of few distinct values: one window numbers them, one aggregate reads the ranks.
+
+    ``table`` holds (gk, _v, _c) with NULL ``_v`` for missing values; the
+    aggregate runs on the window's partitioning, so no further shuffle.
     """
-    names = names or list(columns)
-    gk = [*keys, "_m"]
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("_m"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])
+    valid = F.col("_v").isNotNull()
+    known = F.when(valid, F.col("_c")).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*gk).orderBy("_v")
+    before = F.coalesce(F.sum(known).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum(known).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = table.select(*gk, "_v", "_c", before.alias("_before"), total.alias("_n"))
+
+    def at(rank: Column) -> Column:
+        holds = valid & (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_c"))
+        return F.max(F.when(holds, F.col("_v")))
+
+    aggs = [F.max("_n").alias("_n"), F.sum("_c").alias("_rows")]
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        aggs += [at(F.floor(pos)).alias(f"_lo{i}"), at(F.ceil(pos)).alias(f"_hi{i}")]
+    per = numbered.groupBy(*gk).agg(*aggs)
+    q = F.array(
+        *[
+            _interpolate((F.col("_n") - 1).cast("double") * F.lit(float(p)), F.col(f"_lo{i}"), F.col(f"_hi{i}"))
+            for i, p in enumerate(probs)
+        ]
     )
-    values = df.select(*keys, stacked.alias("_s")).select(
-        *keys, "_s._m", F.when(~F.isnan("_s._v"), F.col("_s._v")).alias("_v")
-    )
-    table = session.cut_lineage(values.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    counts = table.where(F.col("_v").isNotNull())
+    return per.select(*gk, "_n", "_rows", F.when(F.col("_n") > 0, q).alias("_q"))
 
+
+def _wide(
+    counts: DataFrame, gk: list[str], probs: list[float], final_distinct: int, buckets: int, max_levels: int
+) -> DataFrame:
+    """Groups of many distinct values: narrow each needed rank by histograms first."""
     sizes = counts.groupBy(*gk).agg(
         F.sum("_c").alias("_n"),
         F.count(F.lit(1)).alias("_d"),
@@ -98,9 +112,8 @@ def exact_percentiles(
     ranks = F.array_distinct(
         F.array(*[x for pos in positions for x in (F.floor(pos).cast("long"), F.ceil(pos).cast("long"))])
     )
-    targets = session.cut_lineage(
-        sizes.select(*gk, F.explode(ranks).alias("_r"), "_lo", "_hi", F.lit(0).cast("long").alias("_below"), "_d")
-    )
+    sizes = session.cut_lineage(sizes)
+    targets = sizes.select(*gk, F.explode(ranks).alias("_r"), "_lo", "_hi", F.lit(0).cast("long").alias("_below"), "_d")
 
     settled = []
     for _ in range(max_levels):
@@ -142,22 +155,62 @@ def exact_percentiles(
     candidates = candidates.withColumn("_before", _before([*gk, "_lo", "_hi"], "_v", "_c"))
     picked = final.join(candidates, [*gk, "_lo", "_hi"]).where(_holds_rank()).select(*gk, "_r", "_v")
     at_rank = picked.groupBy(*gk).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_at"))
+    q = F.array(
+        *[
+            _interpolate(pos, F.element_at("_at", F.floor(pos).cast("long")), F.element_at("_at", F.ceil(pos).cast("long")))
+            for pos in positions
+        ]
+    )
+    return sizes.select(*gk, "_n").join(at_rank, gk).select(*gk, "_n", q.alias("_q"))
+
 
-    def interpolate(pos: Column) -> Column:
-        lower, higher = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-        lo_v, hi_v = F.element_at("_at", lower), F.element_at("_at", higher)
-        mixed = (higher.cast("double") - pos) * lo_v + (pos - lower.cast("double")) * hi_v
-        return F.when((lower == higher) | (lo_v == hi_v), lo_v).otherwise(mixed)
+def exact_percentiles(
+    df: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    probs: list[float],
+    names: list[str] | None = None,
+    count_names: list[str] | None = None,
+    rows_name: str | None = None,
+    final_distinct: int = FINAL_DISTINCT,
+    buckets: int = BUCKETS,
+    max_levels: int = MAX_LEVELS,
+) -> DataFrame:
+    """Per group of ``keys``: ``array<double>`` of the ``probs`` of each column.
 
-    per_column = sizes.select(*gk, "_n").join(at_rank, gk).select(
-        *gk, "_n", F.array(*[interpolate(pos) for pos in positions]).alias("_q")
+    Column ``columns[i]`` yields ``names[i]`` (default: the column name) and,
+    when ``count_names`` is given, its non-null count as ``count_names[i]``;
+    ``rows_name`` adds the group's row count.  Groups (per column) with at
+    most ``final_distinct`` distinct values are finished by one window;
+    larger ones are narrowed by histograms first.
+    """
+    names = names or list(columns)
+    gk = [*keys, "_m"]
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("_m"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])
+    )
+    values = df.select(*keys, stacked.alias("_s")).select(
+        *keys, "_s._m", F.when(~F.isnan("_s._v"), F.col("_s._v")).alias("_v")
     )
+    table = session.cut_lineage(values.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c")))
+
+    distinct = table.where(F.col("_v").isNotNull()).groupBy(*gk).agg(F.count(F.lit(1)).alias("_d"))
+    wide_keys = distinct.where(F.col("_d") > final_distinct).select(*gk)
+    if wide_keys.isEmpty():
+        per_column = _narrow(table, gk, probs)
+    else:
+        wide_keys = session.cut_lineage(wide_keys)
+        narrow_part = _narrow(table.join(wide_keys, gk, "left_anti"), gk, probs)
+        wide_counts = table.where(F.col("_v").isNotNull()).join(wide_keys, gk, "left_semi")
+        rows = table.join(wide_keys, gk, "left_semi").groupBy(*gk).agg(F.sum("_c").alias("_rows"))
+        wide_part = _wide(wide_counts, gk, probs, final_distinct, buckets, max_levels).join(rows, gk)
+        per_column = narrow_part.unionByName(wide_part)
+
     aggs = [F.first(F.when(F.col("_m") == i, F.col("_q")), ignorenulls=True).alias(n) for i, n in enumerate(names)]
-    for i, n in enumerate(count_names or []):
-        aggs.append(F.coalesce(F.sum(F.when(F.col("_m") == i, F.col("_n"))), F.lit(0)).cast("long").alias(n))
-    wide_q = per_column.groupBy(*keys).agg(*aggs)
-    groups = table.where(F.col("_m") == 0).groupBy(*keys).agg(F.sum("_c").alias("_rows"))
-    out = groups.join(wide_q, keys, "left")
-    fixed = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in count_names or []]
-    rows = [F.col("_rows").alias(rows_name)] if rows_name else []
-    return out.select(*keys, *names, *fixed, *rows)
+    aggs += [
+        F.coalesce(F.sum(F.when(F.col("_m") == i, F.col("_n"))), F.lit(0)).cast("long").alias(n)
+        for i, n in enumerate(count_names or [])
+    ]
+    if rows_name:
+        aggs.append(F.sum(F.when(F.col("_m") == 0, F.col("_rows"))).cast("long").alias(rows_name))
+    return per_column.groupBy(*keys).agg(*aggs)

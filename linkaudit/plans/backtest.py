@@ -24,6 +24,9 @@ def schedule_vs_random_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 
     The built schedule is the production one over the 14-day window; the
     random list has the same hourly size.  All three replay the whole history.
+    The history is stored once; the scenarios are not copied, since both
+    outputs aggregate them (partial counts, and value counts for the exact
+    percentiles).
     """
     t = tables(spark, data_dir)
     hist = session.cut_lineage(history(spark, data_dir))
@@ -37,7 +40,6 @@ def schedule_vs_random_backtest(spark: SparkSession, data_dir: str) -> DataFrame
             evaluate.match_baseline(hist, random_list).drop("slot", "draw").withColumn("scenario", F.lit("random"))
         )
     )
-    scenarios = session.cut_lineage(scenarios)
     indicators = evaluate.backtest_indicators(scenarios, ["scenario"])
     met = evaluate.slots_met(evaluate.slot_compliance(scenarios, t.plan_limits, ["scenario"]), ["scenario"])
     totals = met.groupBy("scenario").agg(

@@ -170,6 +170,16 @@ def test_duplicate_rows_nan_and_null_equal(spark):
     assert got == [(2, 1), (4, 3)]
 
 
+def test_duplicate_rows_hot_groups_match_by_broadcast(spark):
+    from linkaudit.operators import quality
+
+    # One group of many copies (with NULL and NaN), a small group and a single row.
+    rows = [(s, None, float("nan")) for s in (10, 4, 7, 12, 5)] + [(1, "a", 1.0), (3, "a", 1.0), (2, "b", 1.0)]
+    df = spark.createDataFrame(rows, "seq long, site_id string, x double")
+    got = sorted((r.seq, r.first_seq) for r in quality.duplicate_rows(df, hot_copies=2).collect())
+    assert got == [(3, 1), (5, 4), (7, 4), (10, 4), (12, 4)]
+
+
 def test_dedup_keeps_first_copy_with_its_own_values(spark):
     # Copies of one test that differ outside the key: the lowest seq wins whole,
     # NULL strings survive, and a key holding only one row is kept as it is.
