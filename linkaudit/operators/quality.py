@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkaudit import session
 from linkaudit.operators.joins import checked_broadcast
 
 
@@ -26,10 +27,11 @@ def duplicate_rows(df: DataFrame, order: str = "seq", hot_copies: int = HOT_COPI
     copies, of which there are at most ``rows / hot_copies``, are broadcast
     behind a size check, so their rows are matched where they are read;
     the others are matched by a shuffle join in which no key holds more
-    than ``hot_copies`` rows.
+    than ``hot_copies`` rows.  The repeated groups are stored once, so the
+    size check and the join read the same table.
     """
     rest = [c for c in df.columns if c != order]
-    groups = (
+    groups = session.cut_lineage(
         df.groupBy(*rest)
         .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
