@@ -44,6 +44,7 @@ def stratum_quotas(
         .agg(F.count(F.lit(1)).alias("sites"))
         .withColumn("quota", rounded_share("sites", fraction, rounding))
     )
+    # One row per stratum: the global windows below run over a handful of rows.
     everything = Window.partitionBy()
     order = Window.orderBy(F.col("sites").desc(), *[F.col(s).asc() for s in strata])
     goal = target.select(F.max("target")).scalar()

@@ -88,3 +88,15 @@ def test_jdbc_reads_by_position_in_parallel(spark, sf001):
     assert back.rdd.getNumPartitions() == 4
     assert back.columns == tests.columns
     assert back.exceptAll(tests).count() == 0 and tests.exceptAll(back).count() == 0
+
+
+def test_cut_lineage_round_trips_through_parquet(spark):
+    from linkaudit import session
+
+    df = spark.createDataFrame([(1, [1.5, None], {"a": 2}), (2, None, None)], "k long, xs array<double>, m map<string,int>")
+    back = session.cut_lineage(df.where("k > 0"))
+    assert back.schema == df.schema
+    assert sorted(back.collect()) == sorted(df.collect())
+    # A column of NULL type cannot be stored as Parquet: a reliable checkpoint is used instead.
+    untyped = session.cut_lineage(df.select("k", F.lit(None).alias("nothing")))
+    assert sorted((r.k, r.nothing) for r in untyped.collect()) == [(1, None), (2, None)]
