@@ -116,7 +116,7 @@ def assign_by_regret(
     then site descending) and closes.  When no hour overflows, the remaining
     sites get their choice.  Sites with no open option left get no row.
     At most one round per hour plus a final one run; the state is
-    checkpointed each round so the plan stays flat.  Returns
+    stored each round so the plan stays flat.  Returns
     (G, site_id, hour, round).
     """
     spark = options.sparkSession
@@ -135,12 +135,12 @@ def assign_by_regret(
             .where(F.col("demand") > F.col("capacity"))
         )
         pick_w = Window.partitionBy(*keys).orderBy(F.col("demand").desc(), F.col("hour").asc())
+        # At most one row per group, read from the stored choices: not stored itself.
         picked = demand.withColumn("_r", F.row_number().over(pick_w)).where("_r = 1").drop("_r")
-        picked = session.cut_lineage(picked)
         if picked.isEmpty() or i == max_rounds - 1:
             final = choices.select(*keys, "site_id", "hour", F.lit(i).alias("round"))
-            assigned = assigned.unionByName(final)
-            break
+            # Both sides are stored tables already.
+            return assigned.unionByName(final)
         keep_w = Window.partitionBy(*keys).orderBy(
             F.col("regret").desc_nulls_first(), F.col("site_id").desc()
         )
@@ -152,7 +152,7 @@ def assign_by_regret(
         )
         assigned = session.cut_lineage(assigned.unionByName(kept))
         closed = session.cut_lineage(closed.unionByName(picked.select(*keys, "hour")))
-    return session.cut_lineage(assigned)
+    return assigned
 
 
 def hour_overflow(options: DataFrame, capacity: DataFrame, keys: list[str]) -> DataFrame:
