@@ -7,6 +7,8 @@ tagged as a working day (``hab``) or weekend/holiday (``fds``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,17 +158,38 @@ def last_test_date(tests: DataFrame) -> DataFrame:
     return tests.select(F.max(F.to_date("test_time")).alias("last_date"))
 
 
+def window_bounds(last_date: DataFrame, days: int = WINDOW_DAYS):
+    """``(first, last)`` dates of the window ``first <= date < last``.
+
+    ``last_date`` is a one-row table (usually :func:`last_test_date` of the
+    raw extract); its value is read once as a scalar.
+    """
+    anchor = last_date.select(F.max("last_date")).scalar()
+    if anchor is None:
+        return None, None
+    return anchor - dt.timedelta(days=days), anchor
+
+
 def trailing_window(
     df: DataFrame, last_date: DataFrame, days: int = WINDOW_DAYS, date_col: str = "test_date"
 ) -> DataFrame:
-    """Rows with ``last - days <= date < last``; the last day itself is left out.
+    """Rows with ``last - days <= date < last``; the last day itself is left out."""
+    first, last = window_bounds(last_date, days)
+    d = F.col(date_col)
+    return df.where((d >= F.lit(first)) & (d < F.lit(last)))
+
+
+def raw_window(tests: DataFrame, first, last, time_col: str = "test_time") -> DataFrame:
+    """Raw extract rows whose calendar date lies in ``[first, last)``.
 
-    ``last_date`` is a one-row table (usually :func:`last_test_date` of the raw
-    extract); it enters the filter as a scalar subquery, not as a join.
+    Written as a range on the timestamp itself so the Parquet scan can skip
+    row groups by their statistics.  The test date is part of the
+    deduplication key, so cleaning only these rows yields exactly the
+    window of the full history.
     """
-    anchor = last_date.select(F.max("last_date")).scalar()
-    d = F.col(date_col)
-    return df.where((d >= F.date_sub(anchor, days)) & (d < anchor))
+    t = F.col(time_col)
+    kind = dict((f.name, f.dataType) for f in tests.schema.fields)[time_col].simpleString()
+    return tests.where((t >= F.lit(first).cast(kind)) & (t < F.lit(last).cast(kind)))
 
 
 def select_tests(

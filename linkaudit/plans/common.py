@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkaudit.config import WINDOW_DAYS
 from linkaudit.operators import prepare
@@ -26,5 +27,12 @@ def window_of(spark: SparkSession, data_dir: str, hist: DataFrame, days: int) ->
 
 
 def recent(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
-    """The trailing window of the history that scores and schedules use."""
-    return window_of(spark, data_dir, history(spark, data_dir), days)
+    """The trailing window of the history that scores and schedules use.
+
+    Only the extract rows of the window's dates are read and cleaned; the
+    range reaches the Parquet scan.
+    """
+    t = tables(spark, data_dir)
+    first, last = prepare.window_bounds(prepare.last_test_date(t.speed_tests), days)
+    hist = prepare.build_history(prepare.raw_window(t.speed_tests, first, last), t.holiday_calendar)
+    return hist.where((F.col("test_date") >= F.lit(first)) & (F.col("test_date") < F.lit(last)))

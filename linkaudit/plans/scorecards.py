@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkaudit import session
 from linkaudit.config import PRINCIPAL, WEEKEND, WEEKEND_WINDOW_DAYS, WINDOW_DAYS, WORKDAY
 from linkaudit.operators import prepare, profile, scorecard
-from linkaudit.plans.common import history, tables, window_of
+from linkaudit.plans.common import recent
 from linkaudit.plans.cleaning import EXTRACT_HISTORY_SQL, RECENT_TESTS_SQL
 from linkaudit.sources import sinks
 
@@ -106,17 +105,13 @@ def score(cells_source: DataFrame, profile_source: DataFrame, day_type: str) ->
 
 
 def workday_scorecard_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = history(spark, data_dir)
-    recent = window_of(spark, data_dir, hist, WINDOW_DAYS)
-    return score(recent, recent, WORKDAY)
+    window = recent(spark, data_dir, WINDOW_DAYS)
+    return score(window, window, WORKDAY)
 
 
 def weekend_scorecard_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend cells come from 28 days; profiles still from the 14-day window."""
-    hist = history(spark, data_dir)
-    recent = window_of(spark, data_dir, hist, WINDOW_DAYS)
-    month = window_of(spark, data_dir, hist, WEEKEND_WINDOW_DAYS)
-    return score(month, recent, WEEKEND)
+    return score(recent(spark, data_dir, WEEKEND_WINDOW_DAYS), recent(spark, data_dir, WINDOW_DAYS), WEEKEND)
 
 
 def publish(df: DataFrame, name: str, out_dir: str | None = None, run_date: date | None = None) -> DataFrame:
@@ -157,7 +152,6 @@ def scorecard_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent site's plan and limits from its last row in extract order."""
-    hist = history(spark, data_dir)
-    return profile.latest_profile(window_of(spark, data_dir, hist, WINDOW_DAYS))
+    return profile.latest_profile(recent(spark, data_dir, WINDOW_DAYS))
 
 
