@@ -162,9 +162,10 @@ def window_bounds(last_date: DataFrame, days: int = WINDOW_DAYS):
     """``(first, last)`` dates of the window ``first <= date < last``.
 
     ``last_date`` is a one-row table (usually :func:`last_test_date` of the
-    raw extract); its value is read once as a scalar.
+    raw extract).  Its single value is fetched, so the bounds are literals
+    that the Parquet scan can use to skip row groups.
     """
-    anchor = last_date.select(F.max("last_date")).scalar()
+    anchor = last_date.select(F.max("last_date")).first()[0]
     if anchor is None:
         return None, None
     return anchor - dt.timedelta(days=days), anchor
