@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkaudit import session
 from linkaudit.config import PRODUCTION
 from linkaudit.operators import baseline, evaluate, quotas
+from linkaudit.plans.cleaning import extract_history
 from linkaudit.plans.common import history, tables, window_of
 from linkaudit.plans.scheduling import ScheduleBuild
 
@@ -24,12 +24,13 @@ def schedule_vs_random_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 
     The built schedule is the production one over the 14-day window; the
     random list has the same hourly size.  All three replay the whole history.
-    The history is stored once; the scenarios are not copied, since both
+    The history is stored once, partitioned by test date so the 14-day window
+    reads only its own days; the scenarios are not copied, since both
     outputs aggregate them (partial counts, and value counts for the exact
     percentiles).
     """
     t = tables(spark, data_dir)
-    hist = session.cut_lineage(history(spark, data_dir))
+    hist = extract_history(spark, data_dir)
     build = ScheduleBuild(window_of(spark, data_dir, hist, 14), t.speed_tests, PRODUCTION)
     size = quotas.sample_size(t.speed_tests).select(F.col("target").alias("size"))
     random_list = baseline.random_baseline(hist, size, PRODUCTION.seed)

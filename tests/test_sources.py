@@ -100,3 +100,16 @@ def test_cut_lineage_round_trips_through_parquet(spark):
     # A column of NULL type cannot be stored as Parquet: a reliable checkpoint is used instead.
     untyped = session.cut_lineage(df.select("k", F.lit(None).alias("nothing")))
     assert sorted((r.k, r.nothing) for r in untyped.collect()) == [(1, None), (2, None)]
+
+
+def test_recent_window_range_reaches_the_scan(spark, sf001):
+    import contextlib
+    import io
+
+    from linkaudit.plans.common import recent
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        recent(spark, sf001).explain("formatted")
+    pushed = [line for line in out.getvalue().splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(test_time" in p and "LessThan(test_time" in p for p in pushed)
