@@ -12,6 +12,7 @@ one row per block with whole documents in key order.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkaudit.llm import vocabulary
+from linkaudit.llm.bpe import byte_characters
 from linkaudit.operators.joins import checked_broadcast
 from linkaudit.session import scratch_path
 
@@ -113,12 +115,20 @@ class Code:
 
 
 @lru_cache(maxsize=2)
-def _library(shared: vocabulary.Vocabulary, width: str):
-    """Each different piece of a text goes through the library once per worker."""
+def _library(shared: vocabulary.Vocabulary):
+    """The library's model encodes each different piece of a text; the worker remembers its ids."""
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(shared.tokenizer_json).encode
-    make = lambda piece: np.array(encode(piece.decode("utf-8"), add_special_tokens=False).ids, dtype=width).tobytes()
+    model = Tokenizer.from_str(shared.tokenizer_json).model
+    specials = {text.encode(): i for text, i in shared.specials().items()}
+    characters = {byte: character for character, byte in byte_characters().items()}
+
+    def make(piece: bytes) -> bytes:
+        if piece in specials:
+            return struct.pack("<I", specials[piece])
+        ids = [token.id for token in model.tokenize(piece.decode("latin-1").translate(characters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     return shared.lexer(), vocabulary.Remembered(make)
 
 
@@ -128,7 +138,7 @@ def _blocks(df: DataFrame, tokenizer: str, end_id: int, key: str, text: str) ->
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, encoded = _library(shared.value, "<u4")
+        split, encoded = _library(shared.value)
         part, block, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def row() -> pa.RecordBatch:

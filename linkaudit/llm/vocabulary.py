@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 
 from linkaudit.llm import lexer
 
-# Pieces remembered by each Python worker, about 150 MB.
-REMEMBERED = 500_000
+# Pieces remembered by each Python worker in either generation, about 120 MB in all.
+REMEMBERED = 300_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -51,16 +51,24 @@ def share(spark: SparkSession, path: str) -> Broadcast:
 
 
 class Remembered(dict):
-    """``make(piece)`` for every piece asked for; emptied when full, so memory is bounded."""
+    """``make(piece)`` for every piece asked for.
+
+    When full, it becomes the old generation and starts anew; pieces still in
+    use are taken over from there.  So memory is bounded and common pieces stay.
+    """
 
     def __init__(self, make: Callable[[bytes], object], limit: int = REMEMBERED):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.old = make, limit, {}
 
     def __missing__(self, piece: bytes):
+        value = self.old.get(piece)
+        if value is None:
+            value = self.make(piece)
         if len(self) >= self.limit:
+            self.old = dict(self)
             self.clear()
-        value = self[piece] = self.make(piece)
+        self[piece] = value
         return value
 
 
