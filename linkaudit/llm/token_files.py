@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,34 +115,34 @@ class Code:
 
 
 @lru_cache(maxsize=2)
-def _library(shared: vocabulary.Vocabulary):
+def _library(shared: vocabulary.Vocabulary, width: str):
     """The library's model encodes each different piece of a text; the worker remembers its ids."""
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(shared.tokenizer_json).model
     specials = {text.encode(): i for text, i in shared.specials().items()}
     characters = {byte: character for character, byte in byte_characters().items()}
+    letter = np.dtype(width).char
 
     def make(piece: bytes) -> bytes:
         if piece in specials:
-            return struct.pack("<I", specials[piece])
+            return np.array([specials[piece]], dtype=width).tobytes()
         ids = [token.id for token in model.tokenize(piece.decode("latin-1").translate(characters))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return struct.pack(f"<{len(ids)}{letter}", *ids)
 
     return shared.lexer(), vocabulary.Remembered(make)
 
 
-def _blocks(df: DataFrame, tokenizer: str, end_id: int, key: str, text: str) -> DataFrame:
+def _blocks(df: DataFrame, shared: Broadcast, width: str, end_id: int, key: str, text: str) -> DataFrame:
     """Blocks of ids in key order: whole documents, each with ``end_id`` behind it."""
-    shared = vocabulary.share(df.sparkSession, tokenizer)
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end, id_bytes = np.array([end_id], dtype=width).tobytes(), np.dtype(width).itemsize
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, encoded = _library(shared.value)
+        split, encoded = _library(shared.value, width)
         part, block, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def row() -> pa.RecordBatch:
-            lengths = [len(i) // 4 for i in ids]
+            lengths = [len(i) // id_bytes for i in ids]
             columns = [[part], [block], [keys], [lengths], [b"".join(ids)]]
             kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=list(BLOCK))
@@ -151,7 +151,7 @@ def _blocks(df: DataFrame, tokenizer: str, end_id: int, key: str, text: str) ->
             for k, found in zip(batch.column("key").to_pylist(), vocabulary.encode_all(split, encoded, vocabulary.texts_of(batch, "text"))):
                 keys.append(k)
                 ids.append(found + end)
-                size += len(found) // 4 + 1
+                size += len(found) // id_bytes + 1
                 if size >= BLOCK_IDS:
                     yield row()
                     block, keys, ids, size = block + 1, [], [], 0
@@ -163,14 +163,14 @@ def _blocks(df: DataFrame, tokenizer: str, end_id: int, key: str, text: str) ->
     return rows.repartitionByRange(parts, "key").sortWithinPartitions("key").mapInArrow(run, _schema(BLOCK))
 
 
-def _count_ids(blocks: DataFrame) -> DataFrame:
+def _count_ids(blocks: DataFrame, width: str) -> DataFrame:
     """(id, n) over all blocks; every task sends one row per different id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                counts = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
+                counts = np.bincount(np.frombuffer(ids.as_buffer(), dtype=width), minlength=len(total))
                 counts[: len(total)] += total
                 total = counts
         found = np.flatnonzero(total)
@@ -188,9 +188,12 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str, end_id: int = 0, key:
     """
     spark = df.sparkSession
     stored = scratch_path(spark, "ids")
-    _blocks(df, tokenizer, end_id, key, text).write.option("compression", "zstd").parquet(stored)
+    vocabulary_file = vocabulary.share(spark, tokenizer)
+    # Until the codes are known, ids take two bytes where the vocabulary allows.
+    width = "<u2" if max(end_id, vocabulary_file.value.highest_id()) < 1 << 16 else "<u4"
+    _blocks(df, vocabulary_file, width, end_id, key, text).write.option("compression", "zstd").parquet(stored)
     blocks = spark.read.parquet(stored)
-    counts = _count_ids(blocks).toArrow().to_pandas().sort_values("id")
+    counts = _count_ids(blocks, width).toArrow().to_pandas().sort_values("id")
     symbols, lengths = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64))
     table = pa.table({"id": pa.array(symbols, pa.int64()), "bits": pa.array(lengths, pa.int64())})
     spark.createDataFrame(table, "id bigint, bits bigint").coalesce(1).write.parquet(f"{path}/codes")
@@ -200,7 +203,7 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str, end_id: int = 0, key:
         code = Code(*shared.value)
         for batch in batches:
             for i in range(batch.num_rows):
-                ids = np.frombuffer(batch.column("ids")[i].as_buffer(), dtype="<u4")
+                ids = np.frombuffer(batch.column("ids")[i].as_buffer(), dtype=width)
                 bits, offsets = code.write(ids)
                 new = [pa.array([len(ids)], pa.int64()), pa.array([offsets.astype("<i8").tobytes()]), pa.array([bits])]
                 kept = [batch.column(c).slice(i, 1) for c in ("part", "block", "keys", "lengths")]

@@ -41,6 +41,9 @@ class Vocabulary:
         """Added tokens, found inside texts before anything else, with their ids."""
         return {t["content"]: t["id"] for t in json.loads(self.tokenizer_json).get("added_tokens", [])}
 
+    def highest_id(self) -> int:
+        return max([*json.loads(self.tokenizer_json)["model"]["vocab"].values(), *self.specials().values()])
+
     def lexer(self) -> lexer.Lexer:
         return lexer.Lexer(self.classes, list(self.specials()))
 
