@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkaudit import session
 from linkaudit.operators.joins import checked_broadcast
 
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 NEAR = 1e-9
 # Documents of each source that wait for the landing, and what one document too many costs there, in mean sizes.
 LANDING = 12
