@@ -20,10 +20,10 @@ MAX_REPEAT_PERCENT = 20
 
 # Measures of a document that only speak against it when high.
 MEASURES = {
-    "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "word_length": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "word_length": "word_chars / greatest(n_words, 1)",
 }
 # A limit is the upper quartile plus this many times the distance from the median to it, ...
 REACH = 8.0
@@ -92,28 +92,35 @@ def thresholds(measured: DataFrame, groups: list[str]) -> DataFrame:
 
     Sketches are built per task and merged, so a source of any size is summarised without gathering it.
     """
-    shares = measured.withColumns(MEASURES)
+    shares = measured.withColumns({name: F.expr(value) for name, value in MEASURES.items()})
     sketched = shares.groupBy(*groups).agg(*(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
     limits = {m: at(m, 0.75) + F.greatest(F.lit(MARGIN[m]), REACH * (at(m, 0.75) - at(m, 0.5))) for m in MEASURES}
     return sketched.select(*groups, *(limit.alias(f"max_{m}") for m, limit in limits.items()))
 
 
-def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to the rows of ``measure``; give it a stored table, which is read twice.
+def _with_base(measured: DataFrame) -> DataFrame:
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    return measured.withColumn("base_failed", failed)
+
+
+def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"), limits_from: DataFrame | None = None) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to the rows of ``measure``.
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in repeated
     windows.  ``kept``: not base_failed, and no measure above its group's limit.
     Rows that fail the base rules do not shape the limits.  A null language or
-    source is a group of its own.
+    source is a group of its own.  The limits come from ``limits_from``, the
+    stored measures of the same documents, or else from ``measured``, which is
+    then read twice.
     """
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = measured.withColumn("base_failed", failed)
-    limits = thresholds(rows.where(~F.col("base_failed")), list(groups)).withColumnsRenamed({g: f"_{g}" for g in groups})
+    rows = _with_base(measured)
+    known = rows if limits_from is None else _with_base(limits_from)
+    limits = thresholds(known.where(~F.col("base_failed")), list(groups)).withColumnsRenamed({g: f"_{g}" for g in groups})
     same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
     joined = rows.join(checked_broadcast(limits), same, "left")
     usual = F.lit(True)
     for name, value in MEASURES.items():
-        usual = usual & (value <= F.col(f"max_{name}"))
+        usual = usual & (F.expr(value) <= F.col(f"max_{name}"))
     kept = ~F.col("base_failed") & F.coalesce(usual, F.lit(True))
     return joined.withColumn("kept", kept).drop(*limits.columns)

@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,12 +225,20 @@ def clusters(prints: DataFrame, threshold: int) -> DataFrame:
 
 
 def keep_one(df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, threshold: int = 2) -> DataFrame:
-    """The rows of ``df`` without near-duplicates: of each group the row with the smallest key, null last."""
-    rows = df.select(F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.struct(*df.columns).alias("row")).alias("row"), F.col(text).alias("text"))
-    prints = session.cut_lineage(fingerprints(rows, shingle_words), "fingerprints")
+    """The rows of ``df`` without near-duplicates: of each group the row with the smallest key, null last.
+
+    Groups are formed on keys and hashes; whole rows are shuffled once, to meet the list of those that stay.
+    """
+    row_id = {"_key": F.coalesce(F.col(key), F.lit(0)), "_hash": F.xxhash64(*df.columns)}
+    light = df.withColumns(row_id).select(F.struct(F.col(key).isNull().alias("last"), "_key", "_hash").alias("id"), F.col(text).alias("text"))
+    prints = session.cut_lineage(fingerprints(light, shingle_words), "fingerprints")
     groups = clusters(prints.select("fingerprint"), threshold)
-    rooted = prints.join(groups, prints.fingerprint == groups.node, "left").select("row", F.coalesce("root", "fingerprint").alias("root"))
-    return rooted.groupBy("root").agg(F.min("row").alias("row")).select("row.row.*")
+    rooted = prints.join(groups, prints.fingerprint == groups.node, "left").select("id", F.coalesce("root", "fingerprint").alias("root"))
+    stay = rooted.groupBy("root").agg(F.min("id").alias("id")).select(F.col("id._key").alias("_key"), F.col("id._hash").alias("_hash"))
+    kept = df.withColumns(row_id).join(stay, ["_key", "_hash"], "left_semi")
+    # Rows repeated in full share key and hash: the first stays.
+    nth = F.row_number().over(Window.partitionBy("_key", "_hash").orderBy("_key"))
+    return kept.withColumn("_nth", nth).where("_nth = 1").select(*df.columns)
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, threshold: int = 2) -> DataFrame:
