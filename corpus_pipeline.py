@@ -21,8 +21,10 @@ from linkaudit.session import cut_lineage
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the adaptive quality rules reject."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang", "source")
-    measured = cut_lineage(quality.measure(rows).drop("text"), "measures")
-    return quality.judge(measured).where("kept").select("row.*")
+    measured = quality.measure(rows).drop("text")
+    # Only the measures are stored; measuring twice is cheaper than a second copy of all texts.
+    known = cut_lineage(measured.drop("row"), "measures")
+    return quality.judge(measured, limits_from=known).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,12 +40,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of the words."""
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"), "source", word_count().alias("size"))
-    copies = mixing.mix(rows.drop("row")).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("source", "size", "copies"))).alias("drawn"))
-    # Rows that share an id are matched in order.
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size"))
-    numbered = rows.withColumn("nth", nth).withColumnRenamed("doc_id", "id")
-    joined = numbered.join(copies, F.col("id").eqNullSafe(F.col("doc_id")))
+    key = F.coalesce("doc_id", F.lit(0)).alias("id")
+    rows = docs.select(key, F.struct(*docs.columns).alias("row"), "source", word_count().alias("size"))
+    drawn = F.sort_array(F.collect_list(F.struct("source", "size", "copies"))).alias("drawn")
+    copies = mixing.mix(rows.drop("row"), key="id").groupBy("id").agg(drawn)
+    # Rows that share an id are matched in order; window and join need the same shuffle.
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("source", "size"))
+    joined = rows.withColumn("nth", nth).join(copies, "id")
     taken = F.get("drawn", F.col("nth") - 1)["copies"]
     return joined.select(F.explode(F.array_repeat("row", taken)).alias("row")).select("row.*")
 
