@@ -185,7 +185,8 @@ class ScheduleBuild:
 
     @cached_property
     def reliable(self) -> DataFrame:
-        return stats.reliable_site_hours(self.stats)
+        """Reliable site-hours to fill up with; sites that were set aside stay out."""
+        return stats.reliable_site_hours(self.stats).join(self.set_aside, [*self.keys, "site_id"], "left_anti")
 
     @cached_property
     def fourth_pass(self) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkaudit import session
 from linkaudit.config import PRODUCTION
 from linkaudit.operators import describe, profile, quotas, stats
 from linkaudit.plans.cleaning import RECENT_TESTS_SQL
 from linkaudit.plans.common import recent, tables
+from linkaudit.sources import sinks
 
 KEYS = ["day_type", *PRODUCTION.strata]
 
@@ -218,8 +220,10 @@ def hourly_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per plan and hour, share of principal tests meeting the plan."""
-    return describe.compliance_curve(recent(spark, data_dir))
+    """Per plan and hour, share of principal tests meeting the plan; each variant is also written as CSV."""
+    curve = session.cut_lineage(describe.compliance_curve(recent(spark, data_dir)), "compliance-curve")
+    sinks.write_curve(curve, session.scratch_path(spark, "curves"))
+    return curve
 
 
 def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,18 +286,22 @@ def stratum_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quota_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap of the stratum quotas to the target and strata too short to cover."""
-    target = quotas.sample_size(tables(spark, data_dir).speed_tests)
-    q = quotas.stratum_quotas(
+def _unchecked_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratum quotas as computed, those of 0 or less included."""
+    return quotas.stratum_quotas(
         recent(spark, data_dir),
-        target,
+        quotas.sample_size(tables(spark, data_dir).speed_tests),
         list(PRODUCTION.strata),
         PRODUCTION.fraction,
         PRODUCTION.rounding,
         validate=False,
     )
-    return quotas.quota_check(q, target)
+
+
+def quota_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap of the stratum quotas to the target and strata too short to cover."""
+    target = quotas.sample_size(tables(spark, data_dir).speed_tests)
+    return quotas.quota_check(_unchecked_quotas(spark, data_dir), target)
 
 
 def by_plan_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +321,7 @@ def by_plan_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day type, stratum, hour and slot the schedule has to fill."""
-    return quotas.slot_grid(stratum_quotas(spark, data_dir), list(PRODUCTION.strata))
+    return quotas.slot_grid(_unchecked_quotas(spark, data_dir), list(PRODUCTION.strata))
 
 
 # Relative rank error of the approximate percentile is 1 / accuracy.
