@@ -30,7 +30,7 @@ def odd_texts() -> list[str | None]:
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, "en" if i % 2 else None, f"s{i % 3}", "clash") for i, t in enumerate(odd_texts())]
-    return spark.createDataFrame([*rows, rows[5], (None, "no key", "en", None, None)], SCHEMA)
+    return spark.createDataFrame([*rows, rows[5], (None, "no key", "en", None, None)], SCHEMA).coalesce(1)
 
 
 @pytest.fixture(scope="module")
