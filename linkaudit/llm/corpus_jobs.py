@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.llm import bpe, mixing, quality, secret_scan, sharding, simhash, token_counts, token_files
 from linkaudit.llm.vocabulary import tokenizer_path
-from linkaudit.session import cut_lineage, scratch_path
+from linkaudit.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -74,7 +74,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and the verdict of the adaptive quality rules."""
     measured = quality.measure(read_documents(spark, data_dir).select("doc_id", "text", "lang", "source")).drop("text")
-    return quality.judge(cut_lineage(measured, "measures")).select(
+    return quality.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
 

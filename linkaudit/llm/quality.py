@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.operators.joins import checked_broadcast
+from linkaudit.session import cut_lineage
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 5
@@ -99,24 +100,18 @@ def thresholds(measured: DataFrame, groups: list[str]) -> DataFrame:
     return sketched.select(*groups, *(limit.alias(f"max_{m}") for m, limit in limits.items()))
 
 
-def _with_base(measured: DataFrame) -> DataFrame:
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return measured.withColumn("base_failed", failed)
-
-
-def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"), limits_from: DataFrame | None = None) -> DataFrame:
+def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to the rows of ``measure``.
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in repeated
     windows.  ``kept``: not base_failed, and no measure above its group's limit.
     Rows that fail the base rules do not shape the limits.  A null language or
-    source is a group of its own.  The limits come from ``limits_from``, the
-    stored measures of the same documents, or else from ``measured``, which is
-    then read twice.
+    source is a group of its own.  The measures are stored first: they are read
+    twice, and a filter on the verdict must not be pushed into their formulas.
     """
-    rows = _with_base(measured)
-    known = rows if limits_from is None else _with_base(limits_from)
-    limits = thresholds(known.where(~F.col("base_failed")), list(groups)).withColumnsRenamed({g: f"_{g}" for g in groups})
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    rows = cut_lineage(measured, "measures").withColumn("base_failed", failed)
+    limits = thresholds(rows.where(~F.col("base_failed")), list(groups)).withColumnsRenamed({g: f"_{g}" for g in groups})
     same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
     joined = rows.join(checked_broadcast(limits), same, "left")
     usual = F.lit(True)
