@@ -21,10 +21,7 @@ from linkaudit.session import cut_lineage
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the adaptive quality rules reject."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang", "source")
-    measured = quality.measure(rows).drop("text")
-    # Only the measures are stored; measuring twice is cheaper than a second copy of all texts.
-    known = cut_lineage(measured.drop("row"), "measures")
-    return quality.judge(measured, limits_from=known).where("kept").select("row.*")
+    return quality.judge(quality.measure(rows).drop("text")).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
