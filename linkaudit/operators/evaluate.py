@@ -24,6 +24,21 @@ def match_schedule(history: DataFrame, lists: DataFrame) -> DataFrame:
     return history.join(lists.select("day_type", "site_id", "hour"), ["day_type", "site_id", "hour"], "left_semi")
 
 
+def scenarios(history: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
+    """Each test once as 'fleet' and once per named list that holds its day type, site and hour.
+
+    Rows are marked in one pass and then repeated, so the history is read and cleaned once.
+    """
+    keys = ["day_type", "site_id", "hour"]
+    names = [F.lit("fleet")]
+    for name, rows in lists.items():
+        mark = rows.select(*keys).distinct().withColumn(f"_in_{name}", F.lit(name))
+        history = history.join(mark, keys, "left")
+        names.append(F.col(f"_in_{name}"))
+    repeated = history.withColumn("scenario", F.explode(F.array_compact(F.array(*names))))
+    return repeated.drop(*[f"_in_{name}" for name in lists])
+
+
 def match_baseline(history: DataFrame, baseline: DataFrame) -> DataFrame:
     """Tests joined to a random list on (site, hour), any day type.
 

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.config import PRODUCTION
-from linkaudit.operators import baseline, evaluate, quotas
+from linkaudit.operators import baseline, evaluate, prepare, quotas
 from linkaudit.plans.cleaning import extract_history
-from linkaudit.plans.common import history, tables, window_of
+from linkaudit.plans.common import tables, window_of
 from linkaudit.plans.scheduling import ScheduleBuild
 
 
 def random_baseline_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random list: each site one random open hour, then uniform top-up draws."""
-    hist = history(spark, data_dir)
-    size = quotas.sample_size(tables(spark, data_dir).speed_tests).select(F.col("target").alias("size"))
-    return baseline.random_baseline(hist, size, PRODUCTION.seed)
+    tests = tables(spark, data_dir).speed_tests
+    size = quotas.sample_size(tests).select(F.col("target").alias("size"))
+    # Repeated deliveries do not change which sites were tested, so the extract needs no cleaning here.
+    return baseline.random_baseline(prepare.filter_hours(tests), size, PRODUCTION.seed)
 
 
 def schedule_vs_random_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit import session
-from linkaudit.config import PRODUCTION, RAN, WEEKEND, WORKDAY
+from linkaudit.config import PRODUCTION, WEEKEND, WORKDAY
 from linkaudit.functions.dates import is_weekend
 from linkaudit.operators import evaluate, prepare, profile, published, repair, stats
 from linkaudit.plans.common import history, recent, tables
@@ -193,12 +193,8 @@ def schedule_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rows tagged 'fleet', plus the matched ones tagged 'schedule'."""
-    hist = history(spark, data_dir)
-    matched = evaluate.match_schedule(hist, _lists(spark, data_dir))
-    return hist.withColumn("scenario", F.lit("fleet")).unionByName(
-        matched.withColumn("scenario", F.lit("schedule"))
-    )
+    """History rows tagged 'fleet', plus the listed ones tagged 'schedule'."""
+    return evaluate.scenarios(history(spark, data_dir), {"schedule": _lists(spark, data_dir)})
 
 
 def schedule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

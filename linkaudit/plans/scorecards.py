@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkaudit import session
 from linkaudit.config import PRINCIPAL, WEEKEND, WEEKEND_WINDOW_DAYS, WINDOW_DAYS, WORKDAY
 from linkaudit.operators import prepare, profile, scorecard
-from linkaudit.plans.common import recent
+from linkaudit.plans.common import recent, tables
 from linkaudit.plans.cleaning import EXTRACT_HISTORY_SQL, RECENT_TESTS_SQL
 from linkaudit.sources import sinks
 
@@ -111,7 +111,9 @@ def workday_scorecard_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekend_scorecard_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend cells come from 28 days; profiles still from the 14-day window."""
-    return score(recent(spark, data_dir, WEEKEND_WINDOW_DAYS), recent(spark, data_dir, WINDOW_DAYS), WEEKEND)
+    month = session.cut_lineage(recent(spark, data_dir, WEEKEND_WINDOW_DAYS), "month")
+    last = prepare.last_test_date(tables(spark, data_dir).speed_tests)
+    return score(month, prepare.trailing_window(month, last, WINDOW_DAYS), WEEKEND)
 
 
 def publish(df: DataFrame, name: str, out_dir: str | None = None, run_date: date | None = None) -> DataFrame:
