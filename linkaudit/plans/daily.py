@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkaudit import session
 from linkaudit.config import PRODUCTION, WEEKEND_WINDOW_DAYS, WINDOW_DAYS, WEEKEND, WORKDAY
-from linkaudit.operators import describe, prepare, scorecard
+from linkaudit.operators import describe, evaluate, prepare, release, scorecard
 from linkaudit.plans.common import tables
 from linkaudit.plans.published_lists import freshness
 from linkaudit.plans.scheduling import ScheduleBuild
@@ -19,6 +19,9 @@ from linkaudit.sources import sinks
 
 log = logging.getLogger(__name__)
 
+# Release checks that should find nothing.
+FAULTS = ["missing_sites", "repeated_rows", "null_site_id", "null_plan", "null_hour"]
+
 
 def run_daily(
     spark: SparkSession,
@@ -32,10 +35,14 @@ def run_daily(
        ``out_dir/history``; every later step reads that stored table.
     2. Write the working-day and weekend scorecards and site summaries and
        the compliance curves, stamped with ``run_date``.
-    3. Build the production schedule for both day types and publish one
-       ``ID;BANDA;HORA`` list per day type under ``out_dir/schedule``.
-    4. Check the freshness of the published lists for ``run_date`` and log a
-       warning for a stale one.
+    3. Build the production schedule for both day types, write its release
+       checks, crosstabs and the hours in which its sites meet their plan, and
+       log a warning for each check that found a fault.
+    4. Publish one ``ID;BANDA;HORA`` list per day type under ``out_dir/schedule``.
+    5. Check the freshness of the lists, earlier publications included, for
+       ``run_date`` and log a warning for a stale one.
+
+    ``out_dir`` must not hold the outputs of another run; nothing is replaced.
     """
     run_date = run_date or date.today()
     t = tables(spark, data_dir)
@@ -59,6 +66,14 @@ def run_daily(
 
     build = ScheduleBuild(recent, t.speed_tests, PRODUCTION)
     schedule = session.cut_lineage(build.schedule)
+    checks = session.cut_lineage(release.release_checks(schedule, build.recent), "release-checks")
+    for row in checks.where(F.col("check_name").isin(FAULTS) & (F.col("cases") > 0)).collect():
+        log.warning("schedule for %s: %s has %d cases", row.day_type, row.check_name, row.cases)
+    sinks.write_scorecard(checks, reports, "release_checks", run_date)
+    sinks.write_scorecard(release.built_crosstab(schedule), reports, "schedule_crosstab", run_date)
+    compliance = evaluate.slot_compliance(evaluate.match_schedule(hist, schedule), t.plan_limits)
+    sinks.write_scorecard(evaluate.slots_met(compliance), reports, "schedule_slots_met", run_date)
+
     export = schedule.select("day_type", "site_id", "plan", "hour")
     schedule_dir = f"{out}/schedule"
     sinks.write_schedule(export, schedule_dir)
@@ -68,6 +83,7 @@ def run_daily(
         "day_type",
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("published_at"),
     )
+    lists = lists.unionByName(t.published_schedule.select("day_type", "published_at"))
     for row in freshness(lists, t.holiday_calendar, run_date).where("stale").collect():
         log.warning("hour list for %s was last written %s, not on %s", row.day_type, row.last_written, run_date)
     return export

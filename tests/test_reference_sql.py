@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkaudit.plans import cleaning, published_lists, reports, scorecards, statistics, streaming_jobs
+from linkaudit.plans import cleaning, published_lists, reports, scorecards, service_reports, statistics, streaming_jobs
 from tests.compare import assert_same
 
 CASES = [
@@ -50,6 +50,9 @@ CASES = [
     (published_lists.schedule_freshness, published_lists.SCHEDULE_FRESHNESS_SQL),
     (reports.report_ingest, reports.REPORT_INGEST_SQL),
     (reports.register_class_sites, reports.REGISTER_CLASS_SITES_SQL),
+    (service_reports.schedule_execution, service_reports.SCHEDULE_EXECUTION_SQL),
+    (service_reports.site_outages, service_reports.SITE_OUTAGES_SQL),
+    (service_reports.state_monthly_compliance, service_reports.STATE_MONTHLY_COMPLIANCE_SQL),
     (streaming_jobs.history_stream_ingest, cleaning.EXTRACT_HISTORY_SQL),
 ]
 

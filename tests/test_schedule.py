@@ -1,9 +1,12 @@
 """Invariants of the built schedules on the sf0.01 tables."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from linkaudit.config import BY_PLAN, PRODUCTION, UNSTRATIFIED
+from linkaudit.operators import release
 from linkaudit.plans.common import recent, tables
 from linkaudit.plans.scheduling import ScheduleBuild
 
@@ -72,6 +75,41 @@ def test_older_presets_fill_without_repeats(spark, sf001, config):
     assert "stratum" not in sched.columns
 
 
+def test_release_checks_and_crosstab_agree_with_the_rows(build):
+    rows = build.schedule.collect()
+    checks = {(r.day_type, r.check_name): r.cases for r in release.release_checks(build.schedule, build.recent).collect()}
+    cells = {tuple(r)[:-1]: r["rows"] for r in release.built_crosstab(build.schedule).collect()}
+    assert len(checks) == 2 * len(release.CHECKS)
+    for day in ("hab", "fds"):
+        mine = [r for r in rows if r.day_type == day]
+        in_hours = Counter((r.site_id, r.hour) for r in mine)
+        lines = Counter((r.site_id, r.plan, r.hour) for r in mine)
+        assert checks[day, "rows"] == len(mine) == sum(checks[day, c] for c in release.CAUSES)
+        assert checks[day, "sites"] == len({r.site_id for r in mine})
+        assert checks[day, "repeated_sites"] == sum(n > 1 for n in in_hours.values())
+        assert checks[day, "repeated_rows"] == len(mine) - len(lines)
+        assert checks[day, "null_site_id"] == checks[day, "null_plan"] == checks[day, "null_hour"] == 0
+        for kind in ("health", "phase"):
+            count = Counter((str(r.hour), r[kind]) for r in mine)
+            assert cells[day, kind, "Total", "Total"] == len(mine)
+            assert all(cells[day, kind, hour, value] == n for (hour, value), n in count.items())
+
+
+def test_release_checks_find_planted_faults(spark):
+    # Made up for the test: site 1 twice in an hour, site 3 not scheduled, a row without plan.
+    schedule = spark.createDataFrame(
+        [("hab", 1, "p", 6, "1.m_aps"), ("hab", 1, "p", 6, "5.mc"), ("hab", 2, None, 7, "2.bajos")],
+        "day_type string, site_id long, plan string, hour int, cause string",
+    )
+    recent_rows = spark.createDataFrame(
+        [("hab", s, "p", "1A") for s in (1, 2, 3, 3)] + [("hab", 4, None, "1A"), ("fds", 1, "p", "1A")],
+        "day_type string, site_id long, plan string, phase string",
+    )
+    found = {(r.day_type, r.check_name): r.cases for r in release.release_checks(schedule, recent_rows).collect()}
+    assert [found["hab", c] for c in release.CHECKS] == [3, 2, 1, 1, 1, 0, 1, 0, 1, 1, 0, 0, 1]
+    assert [found["fds", c] for c in release.CHECKS] == [0, 0, 1] + [0] * 10
+
+
 def test_no_python_udf_in_plans(build):
     plan = build.schedule._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
