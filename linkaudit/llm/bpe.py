@@ -26,6 +26,10 @@ from linkaudit.llm import vocabulary
 
 NO_MERGE = 1 << 40
 SHORT = 400
+# Encoding and decoding run side by side in an executor, each in Python workers of its own, so both keep little:
+# this many pieces in either generation (about 40 MB in all), and texts or ids of this size at a time.
+REMEMBERED = 100_000
+BATCH_BYTES = 8_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -39,14 +43,12 @@ def byte_characters() -> dict[str, int]:
 
 
 class ByteBpe:
-    """Merges and token bytes of a byte-level BPE file."""
+    """Merges of a byte-level BPE file."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         vocab, byte_of = spec["model"]["vocab"], byte_characters()
-        self.token_bytes: dict[int, bytes] = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items()}
         self.specials = {t["content"].encode(): t["id"] for t in spec.get("added_tokens", [])}
-        self.token_bytes |= {i: token for token, i in self.specials.items()}
         self.byte_ids = [0] * 256
         for character, byte in byte_of.items():
             self.byte_ids[byte] = vocab[character]
@@ -106,13 +108,17 @@ class ByteBpe:
 def _encoder(shared: vocabulary.Vocabulary):
     """Kept by the worker, with its remembered pieces, from one task to the next."""
     bpe = ByteBpe(shared.tokenizer_json)
-    encoded = vocabulary.Remembered(lambda piece: struct.pack(f"<{len(ids := bpe.encode_piece(piece))}I", *ids))
+    encoded = vocabulary.Remembered(lambda piece: struct.pack(f"<{len(ids := bpe.encode_piece(piece))}I", *ids), REMEMBERED)
     return shared.lexer(), encoded
 
 
 @lru_cache(maxsize=2)
 def _token_bytes(shared: vocabulary.Vocabulary) -> dict[int, bytes]:
-    return ByteBpe(shared.tokenizer_json).token_bytes
+    """The bytes of every token id, added tokens included."""
+    byte_of = byte_characters()
+    vocab = json.loads(shared.tokenizer_json)["model"]["vocab"]
+    plain = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items()}
+    return plain | {i: token.encode() for token, i in shared.specials().items()}
 
 
 def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -130,7 +136,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, encoded = _encoder(shared.value)
-        for batch in vocabulary.in_bounded_batches(batches, text):
+        for batch in vocabulary.in_bounded_batches(batches, text, BATCH_BYTES):
             done = vocabulary.encode_all(split, encoded, vocabulary.texts_of(batch, text))
             columns = [batch.column(f.name) for f in keep]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(done, pa.binary())], names=schema.names)
@@ -149,7 +155,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _token_bytes(shared.value).__getitem__
-        for batch in vocabulary.in_bounded_batches(batches, ids):
+        for batch in vocabulary.in_bounded_batches(batches, ids, BATCH_BYTES):
             rows = (np.frombuffer(row or b"", dtype="<u4").tolist() for row in batch.column(ids).to_pylist())
             texts = [b"".join(map(token, row)).decode("utf-8", "replace") for row in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
