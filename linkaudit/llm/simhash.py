@@ -233,7 +233,9 @@ def keep_one(df: DataFrame, key: str = "doc_id", text: str = "text", shingle_wor
     light = df.withColumns(row_id).select(F.struct(F.col(key).isNull().alias("last"), "_key", "_hash").alias("id"), F.col(text).alias("text"))
     prints = session.cut_lineage(fingerprints(light, shingle_words), "fingerprints")
     groups = clusters(prints.select("fingerprint"), threshold)
-    rooted = prints.join(groups, prints.fingerprint == groups.node, "left").select("id", F.coalesce("root", "fingerprint").alias("root"))
+    # Copies share a fingerprint; one id of each meets the groups.
+    first = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    rooted = first.join(groups, first.fingerprint == groups.node, "left").select("id", F.coalesce("root", "fingerprint").alias("root"))
     stay = rooted.groupBy("root").agg(F.min("id").alias("id")).select(F.col("id._key").alias("_key"), F.col("id._hash").alias("_hash"))
     kept = df.withColumns(row_id).join(stay, ["_key", "_hash"], "left_semi")
     # Rows repeated in full share key and hash: the first stays.
