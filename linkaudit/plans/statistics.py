@@ -194,6 +194,11 @@ UNION ALL SELECT 'plan', plan, count(DISTINCT site_id) FROM r WHERE plan IS NOT
 SITE_MASTER_SQL = f"SELECT DISTINCT site_id, plan, beam, phase FROM ({RECENT_TESTS_SQL})"
 
 
+def _site_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-hour statistics of the window, which is cleaned once and stored: counts and medians both read it."""
+    return stats.site_hour_stats(session.cut_lineage(recent(spark, data_dir), "window"), KEYS)
+
+
 def site_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct site, plan, beam and phase combinations of the recent window."""
     return profile.site_master(recent(spark, data_dir))
@@ -233,7 +238,7 @@ def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median margin, test count and pass rate per stratum, site and hour."""
-    return stats.site_hour_stats(recent(spark, data_dir), KEYS)
+    return _site_hours(spark, data_dir)
 
 
 def site_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,23 +248,23 @@ def site_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's best hour in its stratum."""
-    return stats.best_hours(stats.site_hour_stats(recent(spark, data_dir), KEYS), KEYS)
+    return stats.best_hours(_site_hours(spark, data_dir), KEYS)
 
 
 def next_best_regret(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every option with the next-best one and the margin lost moving to it."""
-    return stats.next_best_regret(stats.site_hour_stats(recent(spark, data_dir), KEYS), KEYS)
+    return stats.next_best_regret(_site_hours(spark, data_dir), KEYS)
 
 
 def low_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites whose best hour has a negative margin."""
-    best = stats.best_hours(stats.site_hour_stats(recent(spark, data_dir), KEYS), KEYS)
+    best = stats.best_hours(_site_hours(spark, data_dir), KEYS)
     return stats.low_sites(best).select(*KEYS, "site_id", "hour", "margin")
 
 
 def reliable_site_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-hours where every successful test met the plan, three tests or more."""
-    reliable = stats.reliable_site_hours(stats.site_hour_stats(recent(spark, data_dir), KEYS))
+    reliable = stats.reliable_site_hours(_site_hours(spark, data_dir))
     return reliable.select(*KEYS, "site_id", "hour", "margin", "n")
 
 
