@@ -13,12 +13,14 @@ in an hour.  Passes, in order, with their cause labels:
 4. ``4.mc_hora`` reliable site-hours are added while the hour has room.
 5. ``5.mc``     remaining slots go to the best-ranked sites not yet there.
 
-Only site-level tables (one row per site, site-hour or slot) pass through
-the windows here; the test rows were aggregated before.
+Rows are numbered by :func:`~linkaudit.operators.ranking.rank_within`; with
+several ``ranges`` no task sorts a whole group, however large the fleet.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ from linkaudit.config import (
 )
 from linkaudit.functions.hashing import seeded_hash
 from linkaudit.functions.speed import int_div
+from linkaudit.operators.joins import join_groups
+from linkaudit.operators.ranking import count_up, rank_within
 
 PLACED_COLUMNS = ["hour", "slot", "site_id", "cause"]
 
@@ -46,26 +50,21 @@ def reserve_per_hour(count: Column, rounding: str) -> Column:
     return int_div(count, HOURS) + 1
 
 
-def serpentine_low_sites(low: DataFrame, keys: list[str], rounding: str = "ceil") -> DataFrame:
+def serpentine_low_sites(low: DataFrame, keys: list[str], rounding: str = "ceil", ranges: int = 1) -> DataFrame:
     """Deal low sites over hours 6->20, 20->6, ... worst margin first.
 
     Rank ``r`` counts from 0 by margin, then site.  Even laps run forward,
     odd laps backward, so ranks 0, 14, 15, 29, 30 get hours 6, 20, 20, 6, 6.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col("margin").asc(), F.col("site_id").asc())
-    r = F.row_number().over(w) - 1
-    ranked = low.select(*keys, "site_id", "margin", r.alias("low_rank"))
+    order = [F.col("margin").asc(), F.col("site_id").asc()]
+    ranked = rank_within(low.select(*keys, "site_id", "margin"), keys, order, ranges, "low_rank")
+    ranked = ranked.withColumn("low_rank", F.col("low_rank") - 1)
     offset = F.pmod(F.col("low_rank"), F.lit(HOURS))
     forward = int_div(F.col("low_rank"), HOURS) % 2 == 0
     hour = F.when(forward, FIRST_HOUR + offset).otherwise(LAST_HOUR - offset).cast("int")
-    count = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return ranked.select(
-        *keys,
-        "site_id",
-        hour.alias("hour"),
-        F.lit(CAUSE_LOW).alias("cause"),
-        reserve_per_hour(count, rounding).cast("long").alias("reserve"),
-        "low_rank",
+    reserve = reserve_per_hour(F.count(F.lit(1)), rounding).cast("long")
+    return join_groups(ranked, low.groupBy(*keys).agg(reserve.alias("reserve")), keys).select(
+        *keys, "site_id", hour.alias("hour"), F.lit(CAUSE_LOW).alias("cause"), "reserve", "low_rank"
     )
 
 
@@ -88,25 +87,20 @@ def site_options(options: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _open_choices(active: DataFrame, closed: DataFrame, keys: list[str]) -> DataFrame:
-    """First open option (the choice) and regret against the second one."""
-    closed_sets = closed.groupBy(*keys).agg(F.collect_set("hour").alias("closed"))
-    joined = active.join(closed_sets, keys, "left").withColumn(
-        "closed", F.coalesce(F.col("closed"), F.array().cast("array<int>"))
-    )
-    cur = F.filter("opts", lambda o: ~F.array_contains(F.col("closed"), o["hour"]))
-    withcur = joined.select(*keys, "site_id", cur.alias("cur")).where(F.size("cur") > 0)
-    first, second = F.get(F.col("cur"), 0), F.get(F.col("cur"), 1)
-    return withcur.select(
-        *keys,
-        "site_id",
-        first["hour"].alias("hour"),
-        (first["margin"] - second["margin"]).alias("regret"),
-    )
+def _first_choice(sites: DataFrame) -> DataFrame:
+    """Add the hour of each site's best option, and the regret against its second one."""
+    first, second = F.get("opts", 0), F.get("opts", 1)
+    return sites.withColumns({"hour": first["hour"], "regret": first["margin"] - second["margin"]})
+
+
+def _overflow(choices: DataFrame, capacity: DataFrame, keys: list[str]) -> DataFrame:
+    """(G, hour, demand, capacity) of the hours that more sites chose than they can take."""
+    demand = choices.groupBy(*keys, "hour").agg(F.count(F.lit(1)).alias("demand"))
+    return demand.join(capacity, keys).where(F.col("demand") > F.col("capacity"))
 
 
 def assign_by_regret(
-    options: DataFrame, capacity: DataFrame, keys: list[str], max_rounds: int = HOURS + 1
+    options: DataFrame, capacity: DataFrame, keys: list[str], max_rounds: int = HOURS + 1, ranges: int = 1
 ) -> DataFrame:
     """Give each site its best open hour, closing overloaded hours one per round.
 
@@ -115,73 +109,52 @@ def assign_by_regret(
     hour) keeps its ``capacity`` sites with the largest regret (NULL first,
     then site descending) and closes.  When no hour overflows, the remaining
     sites get their choice.  Sites with no open option left get no row.
-    At most one round per hour plus a final one run; the state is
-    stored each round so the plan stays flat.  Returns
-    (G, site_id, hour, round).
+    At most one round per hour plus a final one run.  One table is stored per
+    round, with the sites just placed and those still asking with the options
+    left to them, so the plan stays flat.  Returns (G, site_id, hour, round).
     """
-    spark = options.sparkSession
-    sites = session.cut_lineage(site_options(options, keys))
-    typed = {f.name: f.dataType.simpleString() for f in sites.schema.fields}
-    group_schema = ", ".join(f"`{k}` {typed[k]}" for k in keys)
-    assigned = spark.createDataFrame([], f"{group_schema}, site_id bigint, hour int, round int")
-    closed = spark.createDataFrame([], f"{group_schema}, hour int")
+    capacity = session.cut_lineage(capacity, "capacity")
+    asking = _first_choice(session.cut_lineage(site_options(options, keys), "options"))
+    placed = []
     for i in range(max_rounds):
-        active = sites.join(assigned.select(*keys, "site_id"), [*keys, "site_id"], "left_anti")
-        choices = session.cut_lineage(_open_choices(active, closed, keys))
-        demand = (
-            choices.groupBy(*keys, "hour")
-            .agg(F.count(F.lit(1)).alias("demand"))
-            .join(capacity, keys)
-            .where(F.col("demand") > F.col("capacity"))
-        )
+        # At most one row per group.
         pick_w = Window.partitionBy(*keys).orderBy(F.col("demand").desc(), F.col("hour").asc())
-        # At most one row per group, read from the stored choices: not stored itself.
-        picked = demand.withColumn("_r", F.row_number().over(pick_w)).where("_r = 1").drop("_r")
-        if picked.isEmpty() or i == max_rounds - 1:
-            final = choices.select(*keys, "site_id", "hour", F.lit(i).alias("round"))
-            # Both sides are stored tables already.
-            return assigned.unionByName(final)
-        keep_w = Window.partitionBy(*keys).orderBy(
-            F.col("regret").desc_nulls_first(), F.col("site_id").desc()
-        )
-        kept = (
-            choices.join(picked.select(*keys, "hour", "capacity"), [*keys, "hour"])
-            .withColumn("_r", F.row_number().over(keep_w))
-            .where(F.col("_r") <= F.col("capacity"))
-            .select(*keys, "site_id", "hour", F.lit(i).alias("round"))
-        )
-        assigned = session.cut_lineage(assigned.unionByName(kept))
-        closed = session.cut_lineage(closed.unionByName(picked.select(*keys, "hour")))
-    return assigned
+        picked = _overflow(asking, capacity, keys).withColumn("_r", F.row_number().over(pick_w)).where("_r = 1")
+        if i == max_rounds - 1 or picked.isEmpty():
+            placed.append(asking.select(*keys, "site_id", "hour", F.lit(i).alias("round")))
+            break
+        full = picked.select(*keys, F.col("hour").alias("_full"), "capacity")
+        marked = asking.join(full, keys, "left").withColumn("_asks_full", F.col("hour") == F.col("_full"))
+        order = [F.col("regret").desc_nulls_first(), F.col("site_id").desc()]
+        ranked = rank_within(marked, [*keys, "_asks_full"], order, ranges, "_r")
+        keeps = F.coalesce(F.col("_asks_full") & (F.col("_r") <= F.col("capacity")), F.lit(False))
+        left = F.filter("opts", lambda o: ~o["hour"].eqNullSafe(F.col("_full")))
+        done = session.cut_lineage(ranked.select(*keys, "site_id", "hour", left.alias("opts"), keeps.alias("keeps")), "round")
+        placed.append(done.where("keeps").select(*keys, "site_id", "hour", F.lit(i).alias("round")))
+        asking = _first_choice(done.where(~F.col("keeps") & (F.size("opts") > 0)).drop("keeps"))
+    return reduce(DataFrame.unionByName, placed)
 
 
 def hour_overflow(options: DataFrame, capacity: DataFrame, keys: list[str]) -> DataFrame:
     """First-choice demand per group and hour above capacity, with the excess."""
-    sites = site_options(options, keys)
-    closed = options.select(*keys, "hour").limit(0)
-    choices = _open_choices(sites, closed, keys)
-    return (
-        choices.groupBy(*keys, "hour")
-        .agg(F.count(F.lit(1)).alias("demand"))
-        .join(capacity, keys)
-        .where(F.col("demand") > F.col("capacity"))
-        .withColumn("excess", F.col("demand") - F.col("capacity"))
-    )
+    over = _overflow(_first_choice(site_options(options, keys)), capacity, keys)
+    return over.withColumn("excess", F.col("demand") - F.col("capacity"))
 
 
-def number_slots(placed: DataFrame, keys: list[str], order: list[Column], start: DataFrame | None = None) -> DataFrame:
+def number_slots(
+    placed: DataFrame, keys: list[str], order: list[Column], start: DataFrame | None = None, ranges: int = 1
+) -> DataFrame:
     """Slot positions within each group and hour, after the current ``load``.
 
     ``start``: (G, hour, load) of rows already placed; missing means 0.
     """
-    w = Window.partitionBy(*keys, "hour").orderBy(*order)
-    numbered = placed.withColumn("_pos", F.row_number().over(w) - 1)
+    numbered = rank_within(placed, [*keys, "hour"], order, ranges, "_pos")
     if start is not None:
         numbered = numbered.join(start, [*keys, "hour"], "left")
         base = F.coalesce(F.col("load"), F.lit(0))
     else:
         base = F.lit(0)
-    return numbered.withColumn("slot", (base + F.col("_pos")).cast("int")).drop("_pos", "load")
+    return numbered.withColumn("slot", (base + F.col("_pos") - 1).cast("int")).drop("_pos", "load")
 
 
 def hour_loads(grid_hours: DataFrame, placed: DataFrame, keys: list[str]) -> DataFrame:
@@ -201,12 +174,11 @@ def group_hours(groups: DataFrame, keys: list[str]) -> DataFrame:
 def free_slots(loads: DataFrame, keys: list[str]) -> DataFrame:
     """Open (G, hour, slot) positions from each hour's load up to its quota."""
     open_hours = loads.where(F.col("load") < F.col("quota"))
-    seq = F.sequence(F.col("load").cast("int"), (F.col("quota") - 1).cast("int"))
-    return open_hours.select(*keys, "hour", F.explode(seq).alias("slot"))
+    return count_up(open_hours, F.col("load"), F.col("quota"), "slot").select(*keys, "hour", "slot")
 
 
 def place_leftovers(
-    leftovers: DataFrame, loads: DataFrame, keys: list[str], placement: str, seed: int
+    leftovers: DataFrame, loads: DataFrame, keys: list[str], placement: str, seed: int, ranges: int = 1
 ) -> DataFrame:
     """Cause ``3.sin_E``: each leftover site in turn takes an open slot.
 
@@ -221,9 +193,8 @@ def place_leftovers(
         slot_order = [F.col("slot").asc(), F.col("hour").asc()]
     else:
         slot_order = [seeded_hash(seed, *keys, "hour", "slot").asc()]
-    ranked_slots = slots.withColumn("_k", F.row_number().over(Window.partitionBy(*keys).orderBy(*slot_order)))
-    site_w = Window.partitionBy(*keys).orderBy(F.col("first_seq").asc(), F.col("site_id").asc())
-    ranked_sites = leftovers.withColumn("_k", F.row_number().over(site_w))
+    ranked_slots = rank_within(slots, keys, slot_order, ranges, "_k")
+    ranked_sites = rank_within(leftovers, keys, [F.col("first_seq").asc(), F.col("site_id").asc()], ranges, "_k")
     joined = ranked_sites.join(ranked_slots, [*keys, "_k"], "left")
     message = F.format_string(
         "no open slot left for site %d: the hourly quota cannot cover its group", F.col("site_id")
@@ -234,16 +205,14 @@ def place_leftovers(
     )
 
 
-def fill_reliable(reliable: DataFrame, placed: DataFrame, loads: DataFrame, keys: list[str]) -> DataFrame:
+def fill_reliable(reliable: DataFrame, placed: DataFrame, loads: DataFrame, keys: list[str], ranges: int = 1) -> DataFrame:
     """Cause ``4.mc_hora``: reliable site-hours in site order while there is room."""
     candidates = reliable.select(*keys, "site_id", "hour").join(
         placed.select(*keys, "hour", "site_id"), [*keys, "hour", "site_id"], "left_anti"
     )
-    w = Window.partitionBy(*keys, "hour").orderBy("site_id")
     open_loads = loads.where(F.col("load") < F.col("quota"))
     return (
-        candidates.join(open_loads, [*keys, "hour"])
-        .withColumn("_r", F.row_number().over(w))
+        rank_within(candidates.join(open_loads, [*keys, "hour"]), [*keys, "hour"], [F.col("site_id").asc()], ranges, "_r")
         .where(F.col("_r") <= F.col("quota") - F.col("load"))
         .select(
             *keys,
@@ -255,7 +224,7 @@ def fill_reliable(reliable: DataFrame, placed: DataFrame, loads: DataFrame, keys
     )
 
 
-def fill_ranked(ranked: DataFrame, placed: DataFrame, loads: DataFrame, keys: list[str]) -> DataFrame:
+def fill_ranked(ranked: DataFrame, placed: DataFrame, loads: DataFrame, keys: list[str], ranges: int = 1) -> DataFrame:
     """Cause ``5.mc``: fill the remaining slots in rank order, skipping sites present.
 
     At most ``load`` of an hour's top ``quota`` ranks are already there, so
@@ -268,9 +237,8 @@ def fill_ranked(ranked: DataFrame, placed: DataFrame, loads: DataFrame, keys: li
     )
     pairs = top.select(*keys, "site_id", "rank").join(open_loads, keys)
     pairs = pairs.join(placed.select(*keys, "hour", "site_id"), [*keys, "hour", "site_id"], "left_anti")
-    w = Window.partitionBy(*keys, "hour").orderBy("rank")
     return (
-        pairs.withColumn("_r", F.row_number().over(w))
+        rank_within(pairs, [*keys, "hour"], [F.col("rank").asc()], ranges, "_r")
         .where(F.col("_r") <= F.col("quota") - F.col("load"))
         .select(
             *keys,
@@ -282,14 +250,14 @@ def fill_ranked(ranked: DataFrame, placed: DataFrame, loads: DataFrame, keys: li
     )
 
 
-def regret_placements(assigned: DataFrame, keys: list[str]) -> DataFrame:
+def regret_placements(assigned: DataFrame, keys: list[str], ranges: int = 1) -> DataFrame:
     """Cause ``1.m_aps`` rows numbered by site within each hour."""
-    numbered = number_slots(assigned, keys, [F.col("site_id").asc()])
+    numbered = number_slots(assigned, keys, [F.col("site_id").asc()], ranges=ranges)
     return numbered.select(*keys, "hour", "slot", "site_id", F.lit(CAUSE_REGRET).alias("cause"))
 
 
-def low_placements(serpentine: DataFrame, first_pass: DataFrame, keys: list[str]) -> DataFrame:
+def low_placements(serpentine: DataFrame, first_pass: DataFrame, keys: list[str], ranges: int = 1) -> DataFrame:
     """Cause ``2.bajos`` rows numbered after the regret pass in each hour."""
     loads = first_pass.groupBy(*keys, "hour").agg(F.count(F.lit(1)).alias("load"))
-    numbered = number_slots(serpentine, keys, [F.col("low_rank").asc()], loads)
+    numbered = number_slots(serpentine, keys, [F.col("low_rank").asc()], loads, ranges)
     return numbered.select(*keys, "hour", "slot", "site_id", F.lit(CAUSE_LOW).alias("cause"))

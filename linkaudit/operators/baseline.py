@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from linkaudit.config import FIRST_HOUR, LAST_HOUR
 from linkaudit.functions.hashing import seeded_hash, seeded_uniform_index
-from linkaudit.operators.ranking import global_rank
+from linkaudit.operators.ranking import count_up, global_rank
 
 
 def baseline_slots(size: DataFrame) -> DataFrame:
     """Every (hour, slot) of a list with ``size`` slots per hour (one-row table)."""
     hours = F.explode(F.sequence(F.lit(FIRST_HOUR), F.lit(LAST_HOUR))).alias("hour")
-    slots = F.explode(F.sequence(F.lit(0), (F.col("size") - 1).cast("int"))).alias("slot")
-    return size.where(F.col("size") > 0).select(hours, "size").select("hour", slots)
+    return count_up(size.where(F.col("size") > 0).select(hours, "size"), F.lit(0), F.col("size"), "slot").drop("size")
 
 
 def random_baseline(history: DataFrame, size: DataFrame, seed: int) -> DataFrame:

@@ -8,15 +8,16 @@ reported beside it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.config import PRINCIPAL, RAN, YES
+from linkaudit.config import DAY_TYPES, PRINCIPAL, RAN, YES
 from linkaudit.functions.speed import share
 from linkaudit.operators.joins import checked_broadcast
 from linkaudit.operators.quantiles import exact_percentiles
 
 P05 = 0.05
+SITE_HOUR = ["day_type", "site_id", "hour"]
 
 
 def match_schedule(history: DataFrame, lists: DataFrame) -> DataFrame:
@@ -29,39 +30,51 @@ def scenarios(history: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
 
     Rows are marked in one pass and then repeated, so the history is read and cleaned once.
     """
-    keys = ["day_type", "site_id", "hour"]
     names = [F.lit("fleet")]
     for name, rows in lists.items():
-        mark = rows.select(*keys).distinct().withColumn(f"_in_{name}", F.lit(name))
-        history = history.join(mark, keys, "left")
+        mark = rows.select(*SITE_HOUR).distinct().withColumn(f"_in_{name}", F.lit(name))
+        history = history.join(mark, SITE_HOUR, "left")
         names.append(F.col(f"_in_{name}"))
     repeated = history.withColumn("scenario", F.explode(F.array_compact(F.array(*names))))
     return repeated.drop(*[f"_in_{name}" for name in lists])
 
 
-def match_baseline(history: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Tests joined to a random list on (site, hour), any day type.
+def list_weights(scheduled: DataFrame, drawn: DataFrame) -> DataFrame:
+    """(day_type, site_id, hour, lists): how often each list holds a site and hour.
 
-    A site drawn twice in an hour counts its tests twice, as a sample drawn
-    with replacement should.
+    ``scheduled`` (day_type, site_id, hour) counts once.  ``drawn`` (site_id,
+    hour) holds for both day types, and as often as the site was drawn, as a
+    sample drawn with replacement should.
     """
-    return history.join(baseline.select("site_id", "hour"), ["site_id", "hour"], "inner")
+    day_types = F.explode(F.array(*map(F.lit, DAY_TYPES))).alias("day_type")
+    once = scheduled.select(*SITE_HOUR).distinct().withColumns({"scenario": F.lit("schedule"), "weight": F.lit(1)})
+    times = drawn.groupBy("site_id", "hour").agg(F.count(F.lit(1)).alias("weight"))
+    often = times.select(day_types, "site_id", "hour", F.lit("random").alias("scenario"), "weight")
+    entry = F.struct("scenario", F.col("weight").cast("long").alias("weight"))
+    return once.unionByName(often).groupBy(*SITE_HOUR).agg(F.collect_list(entry).alias("lists"))
 
 
-def backtest_indicators(matched: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Sites, tests, success and source shares, and pass shares of each flag."""
-    keys = keys or []
+def weigh(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each row once as 'fleet', and with its ``weight`` in every list that holds its day type, site and hour."""
+    fleet = F.array(F.struct(F.lit("fleet").alias("scenario"), F.lit(1).cast("long").alias("weight")))
+    held = F.when(F.col("lists").isNull(), fleet).otherwise(F.concat(fleet, "lists"))
+    return rows.join(weights, SITE_HOUR, "left").withColumn("_held", F.explode(held)).select(*rows.columns, "_held.*")
+
+
+def _counts() -> dict[str, Column]:
     ran = F.col("status") == RAN
-    out = matched.groupBy(*keys).agg(
-        F.count_distinct("site_id").alias("sites"),
-        F.count(F.lit(1)).alias("tests"),
-        F.count_if(ran).alias("_ran"),
-        F.count_if(F.col("source") == PRINCIPAL).alias("_principal"),
-        F.count_if(ran & (F.col("meets_plan") == YES)).alias("_plan"),
-        F.count_if(ran & (F.col("meets_up") == YES)).alias("_up"),
-        F.count_if(ran & (F.col("meets_down") == YES)).alias("_down"),
-    )
-    return out.select(
+    return {
+        "tests": F.count(F.lit(1)),
+        "_ran": F.count_if(ran),
+        "_principal": F.count_if(F.col("source") == PRINCIPAL),
+        "_plan": F.count_if(ran & (F.col("meets_plan") == YES)),
+        "_up": F.count_if(ran & (F.col("meets_up") == YES)),
+        "_down": F.count_if(ran & (F.col("meets_down") == YES)),
+    }
+
+
+def _indicators(counted: DataFrame, keys: list[str]) -> DataFrame:
+    return counted.select(
         *keys,
         "sites",
         "tests",
@@ -73,16 +86,35 @@ def backtest_indicators(matched: DataFrame, keys: list[str] | None = None) -> Da
     )
 
 
-def slot_compliance(matched: DataFrame, plan_limits: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def backtest_indicators(matched: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Sites, tests, success and source shares, and pass shares of each flag."""
+    keys = keys or []
+    counts = [count.alias(name) for name, count in _counts().items()]
+    return _indicators(matched.groupBy(*keys).agg(F.count_distinct("site_id").alias("sites"), *counts), keys)
+
+
+def weighted_indicators(history: DataFrame, weights: DataFrame) -> DataFrame:
+    """The same indicators per scenario; tests are counted per site and hour before they meet the lists."""
+    per_hour = history.groupBy(*SITE_HOUR).agg(*(count.alias(name) for name, count in _counts().items()))
+    sums = [F.sum(F.col(name) * F.col("weight")).cast("long").alias(name) for name in _counts()]
+    weighed = weigh(per_hour, weights).groupBy("scenario").agg(F.count_distinct("site_id").alias("sites"), *sums)
+    return _indicators(weighed, ["scenario"])
+
+
+def slot_compliance(
+    matched: DataFrame, plan_limits: DataFrame, keys: list[str] | None = None, weight: str | None = None
+) -> DataFrame:
     """Per plan and hour, whether the 5th-percentile speeds reach the plan limits.
 
+    ``weight`` names a column that says how often a test counts.
+
     A plan-hour over the whole history is a large group, so the exact
     percentile is spread by value (:func:`exact_percentiles`).
     """
     keys = keys or []
     ran = matched.where((F.col("status") == RAN) & F.col("plan").isNotNull())
     group = [*keys, "plan", "hour"]
-    q = exact_percentiles(ran, group, ["down_kbps", "up_kbps"], [P05])
+    q = exact_percentiles(ran, group, ["down_kbps", "up_kbps"], [P05], weight=weight)
     p = q.select(*group, F.get("down_kbps", 0).alias("down_p05"), F.get("up_kbps", 0).alias("up_p05"))
     limits = checked_broadcast(
         plan_limits.select("plan", F.col("down_limit").alias("_dl"), F.col("up_limit").alias("_ul"))
@@ -118,5 +150,6 @@ def margin_floor_by_hour(lists: DataFrame, stats: DataFrame) -> DataFrame:
     found = per_row.groupBy("day_type", "hour").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_found") > 0).alias("with_stats")
     )
-    p = joined.groupBy("day_type", "hour").agg(F.percentile("margin", P05).alias("margin_p05"))
-    return p.join(found, ["day_type", "hour"]).select("day_type", "hour", "margin_p05", "rows", "with_stats")
+    p = exact_percentiles(joined, ["day_type", "hour"], ["margin"], [P05])
+    floor = F.get("margin", 0).alias("margin_p05")
+    return p.join(found, ["day_type", "hour"]).select("day_type", "hour", floor, "rows", "with_stats")

@@ -1,4 +1,4 @@
-"""Join helpers that broadcast only sides of a checked size."""
+"""Join helpers: broadcasts of a checked size only, and joins in which null keys are equal."""
 
 from __future__ import annotations
 
@@ -19,3 +19,10 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def join_groups(df: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of ``values``, one row per group, to the rows of each group; null keys form groups too."""
+    values = values.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return df.join(values, same).drop(*(f"_of_{k}" for k in keys))

@@ -172,6 +172,7 @@ def exact_percentiles(
     names: list[str] | None = None,
     count_names: list[str] | None = None,
     rows_name: str | None = None,
+    weight: str | None = None,
     final_distinct: int = FINAL_DISTINCT,
     buckets: int = BUCKETS,
     max_levels: int = MAX_LEVELS,
@@ -180,7 +181,8 @@ def exact_percentiles(
 
     Column ``columns[i]`` yields ``names[i]`` (default: the column name) and,
     when ``count_names`` is given, its non-null count as ``count_names[i]``;
-    ``rows_name`` adds the group's row count.  Groups (per column) with at
+    ``rows_name`` adds the group's row count.  ``weight`` names a whole-number
+    column that says how often a row counts.  Groups (per column) with at
     most ``final_distinct`` distinct values are finished by one window;
     larger ones are narrowed by histograms first.
     """
@@ -189,10 +191,11 @@ def exact_percentiles(
     stacked = F.explode(
         F.array(*[F.struct(F.lit(i).alias("_m"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])
     )
-    values = df.select(*keys, stacked.alias("_s")).select(
-        *keys, "_s._m", F.when(~F.isnan("_s._v"), F.col("_s._v")).alias("_v")
+    times = (F.lit(1) if weight is None else F.col(weight)).cast("long").alias("_w")
+    values = df.select(*keys, times, stacked.alias("_s")).select(
+        *keys, "_w", "_s._m", F.when(~F.isnan("_s._v"), F.col("_s._v")).alias("_v")
     )
-    table = session.cut_lineage(values.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    table = session.cut_lineage(values.groupBy(*gk, "_v").agg(F.sum("_w").alias("_c")))
 
     distinct = table.where(F.col("_v").isNotNull()).groupBy(*gk).agg(F.count(F.lit(1)).alias("_d"))
     wide_keys = distinct.where(F.col("_d") > final_distinct).select(*gk)

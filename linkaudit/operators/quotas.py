@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.config import DAY_TYPES, FIRST_HOUR, HOURS, LAST_HOUR
 from linkaudit.functions.speed import exact_ceil, exact_floor_plus_one, int_div, rounded_share
+from linkaudit.operators.ranking import count_up
 
 
 def sample_size(raw: DataFrame) -> DataFrame:
@@ -94,10 +95,9 @@ def slot_grid(quotas: DataFrame, strata: list[str], day_types=DAY_TYPES) -> Data
     """Every (day type, stratum, hour, slot) to fill; quota 0 or less gives none."""
     types = F.array(*[F.lit(t) for t in day_types])
     hours = F.sequence(F.lit(FIRST_HOUR), F.lit(LAST_HOUR))
-    slots = F.sequence(F.lit(0), (F.col("adjusted_quota") - 1).cast("int"))
-    return (
+    open_hours = (
         quotas.where(F.col("adjusted_quota") > 0)
         .select(F.explode(types).alias("day_type"), *strata, "adjusted_quota")
         .select("day_type", *strata, F.explode(hours).alias("hour"), "adjusted_quota")
-        .select("day_type", *strata, "hour", F.explode(slots).alias("slot"))
     )
+    return count_up(open_hours, F.lit(0), F.col("adjusted_quota"), "slot").drop("adjusted_quota")

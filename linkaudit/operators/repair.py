@@ -10,7 +10,7 @@ beam's count: all evictions of a group and hour are refilled in one draw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.config import (
@@ -20,6 +20,7 @@ from linkaudit.config import (
     NO_BEAM,
 )
 from linkaudit.functions.hashing import seeded_hash
+from linkaudit.operators.ranking import rank_within
 
 
 def beam_load(schedule: DataFrame, beams: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def replacement_pool(rates: DataFrame, beams: DataFrame, keys: list[str]) -> Dat
 
 
 def enforce_beam_cap(
-    schedule: DataFrame, beams: DataFrame, pool: DataFrame, keys: list[str], cap: int, seed: int
+    schedule: DataFrame, beams: DataFrame, pool: DataFrame, keys: list[str], cap: int, seed: int, ranges: int = 1
 ) -> DataFrame:
     """Evict spare-slot satellite rows above the cap and refill from ``pool``.
 
@@ -63,26 +64,19 @@ def enforce_beam_cap(
     """
     with_beam = schedule.join(beams.select("site_id", "beam"), "site_id", "left")
     over = beam_overload(schedule, beams, cap).select("day_type", "hour", "beam", "excess")
-    evict_w = Window.partitionBy("day_type", "hour", "beam").orderBy(
-        F.col("cause").desc(), F.col("site_id").asc(), *[F.col(k).asc() for k in keys if k != "day_type"]
-    )
+    spare = with_beam.join(over, ["day_type", "hour", "beam"]).where(F.col("cause").isin(CAUSE_RANKED, CAUSE_RELIABLE))
+    last_first = [F.col("cause").desc(), F.col("site_id").asc(), *[F.col(k).asc() for k in keys if k != "day_type"]]
     evicted = (
-        with_beam.join(over, ["day_type", "hour", "beam"])
-        .where(F.col("cause").isin(CAUSE_RANKED, CAUSE_RELIABLE))
-        .withColumn("_r", F.row_number().over(evict_w))
+        rank_within(spare, ["day_type", "hour", "beam"], last_first, ranges, "_r")
         .where(F.col("_r") <= F.col("excess"))
         .select(*keys, "hour", "slot", "site_id")
     )
-    freed = evicted.withColumn(
-        "_k", F.row_number().over(Window.partitionBy(*keys, "hour").orderBy("slot"))
-    ).select(*keys, "hour", "slot", "_k")
+    freed = rank_within(evicted, [*keys, "hour"], [F.col("slot").asc()], ranges, "_k").select(*keys, "hour", "slot", "_k")
     hours = freed.select(*keys, "hour").distinct()
     in_hour = schedule.select("day_type", "hour", "site_id").distinct()
-    draw_w = Window.partitionBy(*keys, "hour").orderBy(seeded_hash(seed, "day_type", "hour", "site_id"))
+    able = hours.join(pool.select(*keys, "site_id"), keys).join(in_hour, ["day_type", "hour", "site_id"], "left_anti")
     drawn = (
-        hours.join(pool.select(*keys, "site_id"), keys)
-        .join(in_hour, ["day_type", "hour", "site_id"], "left_anti")
-        .withColumn("_k", F.row_number().over(draw_w))
+        rank_within(able, [*keys, "hour"], [seeded_hash(seed, "day_type", "hour", "site_id").asc()], ranges, "_k")
         .join(freed, [*keys, "hour", "_k"])
         .select(*keys, "hour", "slot", "site_id", F.lit(CAUSE_RANKED).alias("cause"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkaudit.config import NO, RAN, RELIABLE_MIN_TESTS, YES
 from linkaudit.functions.speed import health_class, share, speed_margin
 from linkaudit.operators.quantiles import exact_percentiles
+from linkaudit.operators.ranking import rank_within
 
 PRODUCTION_KEYS = ["day_type", "plan", "phase"]
 
@@ -119,12 +120,10 @@ def zero_margin_sites(recent: DataFrame) -> DataFrame:
     )
 
 
-def ranked_sites(rates: DataFrame, keys: list[str] = PRODUCTION_KEYS) -> DataFrame:
+def ranked_sites(rates: DataFrame, keys: list[str] = PRODUCTION_KEYS, ranges: int = 1) -> DataFrame:
     """Rank sites per group by pass rate desc (NULL last), passes desc, site."""
-    w = Window.partitionBy(*keys).orderBy(
-        F.col("pass_rate").desc_nulls_last(), F.col("passes").desc(), F.col("site_id").asc()
-    )
-    return rates.select(*keys, "site_id", "pass_rate", "passes", F.row_number().over(w).alias("rank"))
+    order = [F.col("pass_rate").desc_nulls_last(), F.col("passes").desc(), F.col("site_id").asc()]
+    return rank_within(rates.select(*keys, "site_id", "pass_rate", "passes"), keys, order, ranges)
 
 
 def multi_stratum_sites(recent: DataFrame) -> DataFrame:

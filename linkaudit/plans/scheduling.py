@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkaudit import session
 from linkaudit.config import BY_PLAN, DAY_TYPES, PRODUCTION, RAN, UNSTRATIFIED, ScheduleConfig
-from linkaudit.operators import allocate, profile, quotas, repair, stats
+from linkaudit.operators import allocate, profile, quotas, ranking, repair, stats
 from linkaudit.plans.common import recent, tables
 
 SCHEDULE_COLUMNS = [
@@ -94,6 +94,11 @@ class ScheduleBuild:
     def stats(self) -> DataFrame:
         return session.cut_lineage(stats.site_hour_stats(self.recent, self.keys))
 
+    @cached_property
+    def ranges(self) -> int:
+        """Tasks that sort a stage: from the site-hours, which no stage exceeds by much."""
+        return ranking.ranges_for(self.stats)
+
     @cached_property
     def rates(self) -> DataFrame:
         return session.cut_lineage(stats.site_pass_rates(self.recent, self.keys))
@@ -115,7 +120,10 @@ class ScheduleBuild:
 
     @cached_property
     def serpentine(self) -> DataFrame:
-        return allocate.serpentine_low_sites(stats.low_sites(self.best), self.keys, self.config.reserve_rounding)
+        low = stats.low_sites(self.best)
+        return session.cut_lineage(
+            allocate.serpentine_low_sites(low, self.keys, self.config.reserve_rounding, self.ranges)
+        )
 
     @cached_property
     def capacity(self) -> DataFrame:
@@ -146,13 +154,15 @@ class ScheduleBuild:
 
     @cached_property
     def assigned(self) -> DataFrame:
-        return allocate.assign_by_regret(self.options, self.capacity.select(*self.keys, "capacity"), self.keys)
+        return allocate.assign_by_regret(
+            self.options, self.capacity.select(*self.keys, "capacity"), self.keys, ranges=self.ranges
+        )
 
     @cached_property
     def first_passes(self) -> DataFrame:
         """Regret pass then low sites, with slot numbers."""
-        first = allocate.regret_placements(self.assigned, self.keys)
-        low = allocate.low_placements(self.serpentine, first, self.keys)
+        first = allocate.regret_placements(self.assigned, self.keys, self.ranges)
+        low = allocate.low_placements(self.serpentine, first, self.keys, self.ranges)
         return session.cut_lineage(first.unionByName(low))
 
     @cached_property
@@ -179,7 +189,7 @@ class ScheduleBuild:
     def third_pass(self) -> DataFrame:
         loads = allocate.hour_loads(self.grid_hours, self.first_passes, self.keys)
         rows = allocate.place_leftovers(
-            self.leftovers, loads, self.keys, self.config.leftover_placement, self.config.seed
+            self.leftovers, loads, self.keys, self.config.leftover_placement, self.config.seed, self.ranges
         )
         return session.cut_lineage(self.first_passes.unionByName(rows))
 
@@ -191,17 +201,17 @@ class ScheduleBuild:
     @cached_property
     def fourth_pass(self) -> DataFrame:
         loads = allocate.hour_loads(self.grid_hours, self.third_pass, self.keys)
-        rows = allocate.fill_reliable(self.reliable, self.third_pass, loads, self.keys)
+        rows = allocate.fill_reliable(self.reliable, self.third_pass, loads, self.keys, self.ranges)
         return session.cut_lineage(self.third_pass.unionByName(rows))
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return stats.ranked_sites(self.rates, self.keys)
+        return stats.ranked_sites(self.rates, self.keys, self.ranges)
 
     @cached_property
     def fifth_pass(self) -> DataFrame:
         loads = allocate.hour_loads(self.grid_hours, self.fourth_pass, self.keys)
-        rows = allocate.fill_ranked(self.ranked, self.fourth_pass, loads, self.keys)
+        rows = allocate.fill_ranked(self.ranked, self.fourth_pass, loads, self.keys, self.ranges)
         return session.cut_lineage(self.fourth_pass.unionByName(rows))
 
     # -- repair and output ----------------------------------------------------
@@ -216,7 +226,13 @@ class ScheduleBuild:
             return self.fifth_pass
         return session.cut_lineage(
             repair.enforce_beam_cap(
-                self.fifth_pass, self.attributes, self.pool, self.keys, self.config.beam_cap, self.config.seed
+                self.fifth_pass,
+                self.attributes,
+                self.pool,
+                self.keys,
+                self.config.beam_cap,
+                self.config.seed,
+                self.ranges,
             )
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkaudit import session
 from linkaudit.config import PRODUCTION
-from linkaudit.operators import describe, profile, quotas, stats
+from linkaudit.operators import describe, profile, quotas, ranking, stats
 from linkaudit.plans.cleaning import RECENT_TESTS_SQL
 from linkaudit.plans.common import recent, tables
 from linkaudit.sources import sinks
@@ -275,7 +275,8 @@ def zero_margin_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites of each stratum ranked from most to least reliable."""
-    return stats.ranked_sites(stats.site_pass_rates(recent(spark, data_dir), KEYS), KEYS)
+    rates = session.cut_lineage(stats.site_pass_rates(recent(spark, data_dir), KEYS), "rates")
+    return stats.ranked_sites(rates, KEYS, ranking.ranges_for(rates))
 
 
 def multi_stratum_sites(spark: SparkSession, data_dir: str) -> DataFrame:
