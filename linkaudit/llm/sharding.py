@@ -34,12 +34,15 @@ def write_shards(
 
     The table written has the columns of ``df`` and ``shard``, ``bucket`` and
     ``position``, the place in the bucket.  Null texts, repeated rows and other
-    columns are kept as they are; an empty table gives an empty one.  Rows with
-    the same key share a bucket, so ``key`` should name single rows.
+    columns are kept as they are; an empty table gives an empty one.  Rows of
+    one key share a shard but spread over its buckets, by their text and by the
+    task that reads them, so a key may hold any share of the rows.
     """
     total = df.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
-    rows = df.select(F.struct(*df.columns).alias("row"), shard_of(key, shards).alias("shard"), F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets)).cast("int").alias("bucket"))
+    spread = F.xxhash64(F.lit(seed), key, text, F.spark_partition_id())
+    bucket = F.pmod(spread, F.lit(buckets)).cast("int").alias("bucket")
+    rows = df.select(F.struct(*df.columns).alias("row"), shard_of(key, shards).alias("shard"), bucket)
     # One bucket to a task: partitions are as many as buckets, and the order is drawn once, where it is written.
     scattered = rows.repartition(shards * buckets, "shard", "bucket").groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows"))
     mixed = scattered.select("shard", "bucket", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("position", "row"))
