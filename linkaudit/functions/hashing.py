@@ -19,7 +19,7 @@ def seeded_hash(seed: int, *cols) -> Column:
 
 
 def seeded_uniform_index(seed: int, modulus, *cols) -> Column:
-    """An integer in ``[0, modulus)`` from the first 8 hex digits of the hash."""
-    h = F.conv(F.substring(seeded_hash(seed, *cols), 1, 8), 16, 10).cast("long")
+    """An integer in ``[0, modulus)`` from the first 15 hex digits of the hash, far more than any fleet has sites."""
+    h = F.conv(F.substring(seeded_hash(seed, *cols), 1, 15), 16, 10).cast("long")
     m = F.col(modulus) if isinstance(modulus, str) else modulus
     return F.pmod(h, m.cast("long"))

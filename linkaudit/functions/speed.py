@@ -92,11 +92,6 @@ def share(part, whole) -> Column:
     return F.when(whole != 0, _col(part).cast("double") / whole)
 
 
-def count_where(cond: Column) -> Column:
-    """Number of rows where ``cond`` holds; 0 for an empty group."""
-    return F.count_if(cond)
-
-
 def int_div(numerator, denominator) -> Column:
     """Integer division of two integral columns or values (SQL ``div``)."""
     n = _col(numerator).cast("long")

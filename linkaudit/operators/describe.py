@@ -133,8 +133,3 @@ def site_coverage(recent: DataFrame) -> DataFrame:
     stacked = combos.select("site_id", F.explode(dims).alias("_d")).select("site_id", "_d.*")
     stacked = stacked.where(F.col("value").isNotNull() | (F.col("dimension") == "beam"))
     return stacked.groupBy("dimension", "value").agg(F.count_distinct("site_id").alias("sites"))
-
-
-def distinct_sites_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct sites per group of ``keys`` (all rows when ``keys`` is empty)."""
-    return df.groupBy(*keys).agg(F.count_distinct("site_id").alias("sites"))

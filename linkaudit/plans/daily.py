@@ -43,7 +43,14 @@ def run_daily(
        ``run_date`` and log a warning for a stale one.
 
     ``out_dir`` must not hold the outputs of another run; nothing is replaced.
+    Intermediate tables are deleted at the end; the built schedule stays in
+    ``out_dir/built_schedule``, from which the returned lists are read.
     """
+    with session.temporary_stages(spark):
+        return _run(spark, data_dir, out_dir, run_date)
+
+
+def _run(spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None) -> DataFrame:
     run_date = run_date or date.today()
     t = tables(spark, data_dir)
     out = out_dir.rstrip("/")
@@ -65,7 +72,8 @@ def run_daily(
     sinks.write_curve(describe.compliance_curve(recent), reports)
 
     build = ScheduleBuild(recent, t.speed_tests, PRODUCTION)
-    schedule = session.cut_lineage(build.schedule)
+    build.schedule.write.parquet(f"{out}/built_schedule")
+    schedule = spark.read.parquet(f"{out}/built_schedule")
     checks = session.cut_lineage(release.release_checks(schedule, build.recent), "release-checks")
     for row in checks.where(F.col("check_name").isin(FAULTS) & (F.col("cases") > 0)).collect():
         log.warning("schedule for %s: %s has %d cases", row.day_type, row.check_name, row.cases)

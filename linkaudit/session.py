@@ -9,10 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Tables stored since the innermost open ``temporary_stages`` began.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a private one in local mode."""
@@ -38,6 +44,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``cut_lineage`` stores inside the block when it ends.
+
+    Whatever is read after the block must have been written elsewhere.
+    """
+    stored: list[str] = []
+    outer = _stored.set(stored)
+    try:
+        yield
+    finally:
+        _stored.reset(outer)
+        for path in stored:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _parquet_storable(dtype: T.DataType) -> bool:
     if isinstance(dtype, T.NullType):
         return False
@@ -64,5 +87,7 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
         checkpoint_root(spark)
         return df.checkpoint(eager=True)
     path = scratch_path(spark, name)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -7,11 +7,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from linkaudit.plans import daily
+from linkaudit.session import checkpoint_root
 
 
 def test_daily_run_publishes_checked_lists_once(spark, sf001, scratch):
+    stages = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(stages))
     out, day = os.path.join(scratch, "run"), dt.date(2026, 11, 2)
     export = daily.run_daily(spark, sf001, out, day)
+    assert set(os.listdir(stages)) == before
+    assert set(os.listdir(out)) == {"history", "reports", "built_schedule", "schedule"}
     read = lambda path: spark.read.option("header", True).option("sep", ";").csv(path)
     assert read(f"{out}/schedule").count() == export.count() > 0
     checks = {(r.day_type, r.check_name): int(r.cases) for r in read(f"{out}/reports/release_checks_20261102").collect()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.config import CAUSE_LEFTOVER, CAUSE_REGRET
 from linkaudit.operators import allocate, prepare, quotas, repair, scorecard, stats
-from linkaudit.functions import speed
+from linkaudit.functions import dates, speed
 
 
 def test_adaptive_quantile_picks_by_count(spark):
@@ -201,3 +201,10 @@ def test_dedup_falls_back_for_nested_columns(spark):
     df = spark.createDataFrame(rows, "seq long, site_id long, tags array<int>, phase string")
     got = sorted((r.seq, r.tags, r.phase) for r in prepare.dedup_tests(df, ["site_id"]).collect())
     assert got == [(1, [3], "a"), (3, None, "c")]
+
+
+def test_dates_are_read_and_labelled(spark):
+    rows = spark.createDataFrame([("02/11/2026",), ("31/02/2026",), (None,)], "d string")
+    assert [r[0] for r in rows.select(dates.normalize_date("d", "dd/MM/yyyy")).collect()] == [dt.date(2026, 11, 2), None, None]
+    day = spark.createDataFrame([(dt.date(2026, 11, 2),)], "d date")
+    assert tuple(day.select(*dates.date_labels("d")).first()) == ("20261102", "2026/11/02", "Monday")
