@@ -4,6 +4,12 @@ Fixed cut-offs punish whole sources: code has many signs, forums repeat
 themselves.  Here every document is measured, each measure is summarised per
 language and source in a mergeable quantile sketch (KLL), and a document is
 rejected when a measure lies far outside the usual range of its own group.
+
+A source that is mostly junk would find junk usual, and one with a few rows has
+no usual range.  The sketches are therefore merged into those of each language
+and of the whole corpus: a group may be stricter than these, never laxer.  Text
+of another kind than nearly all the rest, such as a little code among prose, is
+best judged as a corpus of its own.
 """
 
 from __future__ import annotations
@@ -11,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.operators.joins import checked_broadcast
+from linkaudit.operators.joins import checked_broadcast, join_groups
 from linkaudit.session import cut_lineage
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -26,10 +32,12 @@ MEASURES = {
     "repeat_share": "n_repeat_words / greatest(n_words, 1)",
     "word_length": "word_chars / greatest(n_words, 1)",
 }
-# A limit is the upper quartile plus this many times the distance from the median to it, ...
+# A limit is the median plus this many times the distance from the lower quartile to it, which junk in up to half of the rows does not move, ...
 REACH = 8.0
-# ... and at least this far above the upper quartile, so that a group without spread rejects nobody for a trifle.
+# ... and at least this far above the median, so that a group without spread rejects nobody for a trifle.
 MARGIN = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.2, "word_length": 5.0}
+# Groups of fewer rows have no limits of their own.
+LEAST_ROWS = 50
 
 
 def _positions_covered(starts: Column) -> Column:
@@ -91,13 +99,31 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
 def thresholds(measured: DataFrame, groups: list[str]) -> DataFrame:
     """One row per group with the highest accepted value of each measure.
 
-    Sketches are built per task and merged, so a source of any size is summarised without gathering it.
+    ``groups`` go from wide to narrow.  A group's limits are the lowest among
+    its own and those of the wider groups around it, up to all rows together;
+    groups of fewer than 50 rows only have the wider ones.  Sketches are built
+    per task and merged, so a source of any size is summarised without
+    gathering it; wider groups merge the sketches of the narrow ones.
     """
     shares = measured.withColumns({name: F.expr(value) for name, value in MEASURES.items()})
     sketched = shares.groupBy(*groups).agg(*(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+    sketches = cut_lineage(sketched, "sketches")
     at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-    limits = {m: at(m, 0.75) + F.greatest(F.lit(MARGIN[m]), REACH * (at(m, 0.75) - at(m, 0.5))) for m in MEASURES}
-    return sketched.select(*groups, *(limit.alias(f"max_{m}") for m, limit in limits.items()))
+    above = lambda m: F.greatest(F.lit(MARGIN[m]), REACH * (at(m, 0.5) - at(m, 0.25)))
+
+    def own_limits(keys: list[str]) -> DataFrame:
+        merged = sketches.groupBy(*keys).agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
+        rows = F.kll_sketch_get_n_double(next(iter(MEASURES))).alias("_rows")
+        return merged.select(*keys, rows, *((at(m, 0.5) + above(m)).alias(f"max_{m}") for m in MEASURES))
+
+    limits = own_limits([]).drop("_rows")
+    for depth in range(1, len(groups) + 1):
+        wider = limits.withColumnsRenamed({f"max_{m}": f"_max_{m}" for m in MEASURES})
+        own = own_limits(groups[:depth])
+        both = join_groups(own, wider, groups[: depth - 1]) if depth > 1 else own.crossJoin(wider)
+        lowest = lambda m: F.when(F.col("_rows") < LEAST_ROWS, F.col(f"_max_{m}")).otherwise(F.least(f"max_{m}", f"_max_{m}"))
+        limits = both.select(*groups[:depth], *(lowest(m).alias(f"max_{m}") for m in MEASURES))
+    return limits
 
 
 def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -105,8 +131,8 @@ def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source")) ->
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in repeated
     windows.  ``kept``: not base_failed, and no measure above its group's limit.
-    Rows that fail the base rules do not shape the limits.  A null language or
-    source is a group of its own.  The measures are stored first: they are read
+    Rows that fail the base rules do not shape the limits.  ``groups`` go from
+    wide to narrow.  A null language or source is a group of its own.  The measures are stored first: they are read
     twice, and a filter on the verdict must not be pushed into their formulas.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

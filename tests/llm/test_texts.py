@@ -173,6 +173,19 @@ def test_quality_measures_match_plain_python(docs):
     assert quality.judge(quality.measure(docs)).count() == docs.count()
 
 
+def test_quality_limits_hold_in_small_and_in_bad_sources(spark):
+    """Made-up texts: junk is rejected however few rows its source has and however much of the source it is."""
+    good = "the station reports a steady link on most days of this week"
+    junk = "the### station*** reports$$$ a%%% steady&&& link### on*** most$$$ days%%% of&&& week###"
+    sizes = {"large": (300, 0), "one row": (0, 1), "mixed": (60, 40), "bad": (0, 80)}
+    rows = [(t, "en", s) for s, (n, m) in sizes.items() for t in [good] * n + [junk] * m]
+    judged = quality.judge(quality.measure(spark.createDataFrame(rows, "text string, lang string, source string")))
+    kept = {(r.source, r.text == junk): r["count"] for r in judged.where("kept").groupBy("source", "text").count().collect()}
+    assert kept == {("large", False): 300, ("mixed", False): 60}
+    alone = quality.judge(judged.where("source = 'mixed'").drop("base_failed", "kept"))
+    assert [r.text for r in alone.where("kept").distinct().collect()] == [good]
+
+
 def test_secrets_are_found_and_masked(spark):
     key = "AKIA" + "Q7" * 8  # made up
     token = "x9Kd02LmQp7RtVw3Zy5BnC8f"  # made up
