@@ -23,8 +23,14 @@ CLASSES = {
     "hex": (r"(?<![A-Za-z0-9+/_-])[0-9A-F]{20,}(?![A-Za-z0-9+/_-])", 3.0),
     "base64": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 3.8),
 }
-# Harmless strings of high entropy: no digit, one case only beside letters of words, paths, placeholders.
-ALLOWED = r"^[^0-9]*$|^[^A-Z]*[g-z][^A-Z]*$|/[a-z]+/|(?i:example|sample|placeholder|xxxx|1234567|abcdef)"
+PLACEHOLDER = "(?i:example|sample|placeholder|xxxx|1234567|abcdef)"
+# Strings of high entropy that may be harmless as a whole: no digit, one case only beside letters of words, paths, placeholders.
+ALLOWED = rf"^[^0-9]*$|^[^A-Z]*[g-z][^A-Z]*$|/[a-z]+/|{PLACEHOLDER}"
+# Parts between / - _ + that look like words: no five consonants in a row, capitals only before words or at the end, digits only at the end.
+WORD = (
+    r"(?<![A-Za-z0-9])(?=[A-Za-z0-9])(?!(?i:[a-z]*[b-df-hj-np-tv-xz]{5}))"
+    r"[a-z]*+(?:[A-Z]++[a-z]{2,}+)*+[A-Z]*+[0-9]{0,8}+(?![A-Za-z0-9])"
+)
 KINDS = ("assign", "access", "hex", "entropy")
 MASK = "[SECRET]"
 
@@ -71,7 +77,22 @@ def window_entropy(value: Column) -> Column:
 
 
 def _random_strings(text: Column, pattern: str, least: float) -> Column:
-    return F.filter(_matches(text, pattern), lambda x: ~x["value"].rlike(ALLOWED) & (window_entropy(x["value"]) >= least))
+    """Matches of ``pattern`` that look random.
+
+    One that the allow list clears as a whole can still hold a key, as a web
+    address does.  Its words are taken out, and what is left between them is
+    judged, both in one piece, as keys may contain / - and _, and part by part.
+    """
+
+    def holds_key(value: Column) -> Column:
+        rest = F.regexp_replace(value, WORD, " ")
+        pieces = F.array_union(F.split(rest, " "), F.split(rest, "[ /_-]"))
+        return F.exists(pieces, lambda p: (F.char_length(p) >= WINDOW) & ~p.rlike(PLACEHOLDER) & (window_entropy(p) >= least))
+
+    def looks_random(value: Column) -> Column:
+        return F.when(value.rlike(ALLOWED), holds_key(value)).otherwise(window_entropy(value) >= least)
+
+    return F.filter(_matches(text, pattern), lambda x: looks_random(x["value"]))
 
 
 def _spans(kind: str, found: Column) -> Column:
@@ -87,7 +108,7 @@ def find_secrets(df: DataFrame, text: str = "text", name: str = "secrets") -> Da
     Positions count code points, ``end`` is exclusive.  Kinds: ``assign``, a
     value given to a password, token or key; ``access``, access key ids;
     ``hex``, hexadecimal runs; ``entropy``, other strings that look random,
-    unless the allow list clears them or another kind covers them.  A null or
+    unless the allow list clears all their parts or another kind covers them.  A null or
     empty text has none.  A column called ``name`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))

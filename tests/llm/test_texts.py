@@ -197,6 +197,14 @@ def test_secrets_are_found_and_masked(spark):
     assert masked == ["é [SECRET] end", "see [SECRET] ok", "[SECRET]'", "secret=token: abcdefgh", "plain words only", None, ""]
 
 
+def test_keys_in_lower_case_and_in_addresses_are_found(spark):
+    """All keys are made up."""
+    keys = ["k3v9x0q7mz2p8w4tj6hr1ynb5sdc", "https://hooks.test/services/T02AB9XQ/B7Q/x9Kd02LmQp7RtVw3Zy5BnC8f", "site/example/q8Zt-4KxWm2_Rv7LpY3nB6cJd"]
+    harmless = ["how-to-install-python3-on-your-laptop-2024", "/reports/2024/monthly-summary/wind-and-rain", "AbstractStationReportFactoryBuilder", "your-key-xxxxk3v9x0q7mz2p8w4t"]
+    found = secret_scan.find_secrets(spark.createDataFrame([(t,) for t in keys + harmless], "text string"))
+    assert [[s.kind for s in r.secrets] for r in found.collect()] == [["entropy"]] * len(keys) + [[]] * len(harmless)
+
+
 def test_window_entropy_equals_the_definition(spark):
     draw = random.Random(2)
     values = ["".join(draw.choice("abcdef0123") for _ in range(n)) for n in (20, 25, 60)]
