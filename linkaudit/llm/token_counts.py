@@ -1,11 +1,9 @@
-"""Token counts from finite-state transducers, without making the ids.
-
-The tokenizer is compiled into two deterministic transducers.  The first
-(``lexer``) reads characters and marks where pieces start; chunks of a text
-are state maps that a prefix scan composes.  The second reads whole pieces and
-has one transition for each, annotated with the number of tokens that the
-merges emit for it.  Its alphabet is open, so a transition is compiled when a
-piece is first met and kept by the worker.
+"""Token counts from a finite-state transducer and remembered BPE merges.
+
+The transducer (``lexer``) reads characters and marks where pieces start;
+chunks of a text are state maps that a prefix scan composes.  The tokens of a
+piece are counted by running the BPE merges on it when it is first met; the
+worker remembers the count, so repeated pieces are not merged again.
 """
 
 from __future__ import annotations
