@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkaudit.llm import bpe, mixing, quality, secret_scan, sharding, simhash, token_counts, token_files
+from linkaudit.llm import bpe, fill_middle, mixing, quality, quality_model, secret_scan, sharding, simhash, token_counts, token_files
 from linkaudit.llm.vocabulary import tokenizer_path
 from linkaudit.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 SHARDS = 8
+# One labelled document in five is kept apart, to measure the quality model on; a score from KEEP_SCORE on means good.
+HELD_OUT = 5
+KEEP_SCORE = 0.3
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +101,22 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_files.write_tokens(read_documents(spark, data_dir), path, tokenizer_path(TOKENIZER))
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layout and digest of every document's fill-in-the-middle text, and of the text restored from it."""
+    pieces = fill_middle.fill_in_middle(read_documents(spark, data_dir))
+    return fill_middle.digests(fill_middle.restore(pieces)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, from a model trained on four fifths of the labels."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % HELD_OUT == 0
+    size = F.floor(F.log2("n_chars")).alias("size_class")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", size)
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where(~held_out)
+    model = quality_model.train(docs, labels, metadata=["size_class"])
+    scored = quality_model.score(docs, model, metadata=["size_class"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))

@@ -3,6 +3,7 @@
 All texts, credentials and chat turns here are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -13,7 +14,22 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from linkaudit.llm import bpe, chat, components, mixing, quality, secret_scan, sharding, simhash, sketches, token_counts, token_files
+from linkaudit.llm import (
+    bpe,
+    chat,
+    components,
+    conversation_trie,
+    fill_middle,
+    mixing,
+    quality,
+    quality_model,
+    secret_scan,
+    sharding,
+    simhash,
+    sketches,
+    token_counts,
+    token_files,
+)
 from linkaudit.llm.vocabulary import tokenizer_path
 
 WORDS = "the cat's dog they're über 12 ½ , ''s <|endoftext|> naïve 中文 x\x00y \U0001f600 aaaa".split(" ")
@@ -213,3 +229,103 @@ def test_window_entropy_equals_the_definition(spark):
         windows = [r.v[i : i + 20] for i in range(len(r.v) - 19)]
         exact = max(-sum(w.count(c) / 20 * np.log2(w.count(c) / 20) for c in set(w)) for w in windows)
         assert abs(r.h - exact) < 1e-9
+
+
+def brute_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    members = {(): sorted(conversations)}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(1, len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    leaves, saved, children = {}, {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        below = [n for n in members if n and n[:-1] == node]
+        words = len(node[-1][1].split()) if node else 0
+        children[node], leaves[node] = len(below), sum(leaves[n] for n in below) or 1
+        saved[node] = (len(members[node]) - 1) * words + sum(saved[n] for n in below)
+    return [
+        (
+            ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), children[node], leaves[node], saved[node],
+            hashlib.sha256(",".join(str(i) for i in ids if len(conversations[i]) == len(node)).encode()).hexdigest(),
+        )
+        for node, ids in members.items()
+    ]
+
+
+def test_trie_matches_plain_python_over_many_ranges(spark):
+    """Made-up chats: a third are equal, some are empty, and most open alike."""
+    draw = random.Random(4)
+    said = ["hello there", "", "what is the link speed", "ok", "é è"]
+    chats = {i: [(draw.choice(["user", "assistant", ""]), draw.choice(said)) for _ in range(draw.randrange(5))] for i in range(200)}
+    chats |= {i: [("user", "hello there"), ("assistant", "ok")] for i in range(200, 300)}
+    rows = [(c, t, r or None, x or None, "clash") for c, turns in chats.items() for t, (r, x) in enumerate(turns)]
+    turns = spark.createDataFrame([*rows, (None, 1, "user", "nobody", "")], "conv_id long, turn long, role string, text string, key string")
+    ids = spark.createDataFrame([(c,) for c in chats], "conv_id long")
+    coalesced = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = [tuple(r) for r in conversation_trie.prefix_trie(turns, ids).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+    assert sorted(map(str, found)) == sorted(map(str, brute_trie(chats)))
+    assert conversation_trie.prefix_trie(turns.limit(0)).count() == 0
+
+
+def test_search_tree_stays_shallow():
+    tree = conversation_trie.SearchTree()
+    for i in conversation_trie._medians(1000):
+        tree.insert([i], [1])
+    steps, at = 0, tree.below[0]
+    while at:
+        steps, at = steps + 1, tree.high[at]
+    assert steps <= 10
+
+
+def brute_middle(key: int | None, text: str) -> tuple[str, str]:
+    lines = re.findall(r"[^\n]*\n|[^\n]+", text)
+    draws = hashlib.sha256(f"7:{'' if key is None else key}".encode()).hexdigest()
+    a, b, _, order = (int(draws[i : i + 8], 16) for i in (0, 8, 16, 24))
+    first, last = sorted((a % (len(lines) + 1), b % (len(lines) + 1)))
+    prefix, middle, suffix = ("".join(part) for part in (lines[:first], lines[first:last], lines[last:]))
+    if not text or any(mark in text for mark in ("<P>", "<S>", "<M>")):
+        return "plain", text
+    return ("spm", f"<S>{suffix}<P>{prefix}<M>{middle}") if order % 100 < 50 else ("psm", f"<P>{prefix}<S>{suffix}<M>{middle}")
+
+
+def test_middles_move_and_come_back(spark, docs):
+    lines = [(100 + i, "".join(f"line {j} <\n" for j in range(i)) + "end" * (i % 2), "en", "s", "clash") for i in range(40)]
+    marked = [(900, "a <M> b\nc", "en", "s", ""), (901, "x" * 120_001 + "\n" + "y\n" * 60_000, "en", "s", "")]
+    df = docs.unionByName(spark.createDataFrame([*lines, *marked], SCHEMA))
+    pieces = fill_middle.fill_in_middle(df)
+    wanted = [(i, *brute_middle(i, t)) for i, t in texts(df)]
+    assert sorted(map(str, wanted)) == sorted(str(tuple(r)) for r in fill_middle.whole_texts(pieces).collect())
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    digests = fill_middle.digests(fill_middle.restore(pieces)).select("doc_id", "output_sha256", "restored_sha256").collect()
+    assert sorted(str((i, sha(brute_middle(i, t)[1]), sha(t))) for i, t in texts(df)) == sorted(str(tuple(r)) for r in digests)
+    assert pieces.agg(F.max(F.char_length("piece"))).first()[0] <= fill_middle.PIECE_CHARS + 3
+    assert fill_middle.digests(fill_middle.restore(fill_middle.fill_in_middle(df.limit(0)))).count() == 0
+
+
+def test_pair_terms_equal_the_sum_over_all_pairs():
+    draw = np.random.default_rng(1)
+    model = quality_model.Model(2, draw.normal(size=50), draw.normal(size=(50, 3)))
+    ids, starts = np.array([1, 2, 3, 4, 7, 9, 11]), np.array([0, 4])
+    x = model.amounts(starts, len(ids))
+    found, _ = model.raw(ids, x, starts)
+    for value, own in zip(found, (range(4), range(4, 7))):
+        pairs = sum(model.vectors[ids[i]] @ model.vectors[ids[j]] * x[i] * x[j] for i in own for j in own if i < j)
+        assert abs(value - pairs - sum(model.weights[ids[i]] * x[i] for i in own)) < 1e-6
+
+
+def test_quality_model_is_right_on_held_out_labels(spark, sf001, docs):
+    documents, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    apart = F.col("doc_id") % 5 == 0
+    model = quality_model.train(documents, labels.where(~apart))
+    rows = quality_model.score(documents.join(labels.where(apart), "doc_id"), model).select("quality", "score").collect()
+    good, bad = ([r.score for r in rows if r.quality == q] for q in (1, 0))
+    assert sum(g > b for g in good for b in bad) > 0.97 * len(good) * len(bad)
+    assert sum(g >= 0.3 for g in good) > 0.97 * len(good)
+    scores = [r.score for r in quality_model.score(docs, model).collect()]
+    assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
+    assert quality_model.score(docs.limit(0), model).count() == 0
+    untaught = quality_model.train(documents, labels.limit(0))
+    assert {r.score for r in quality_model.score(docs, untaught).collect()} == {0.5}
