@@ -123,7 +123,7 @@ def compliance_curve(recent: DataFrame) -> DataFrame:
 
 
 def site_coverage(recent: DataFrame) -> DataFrame:
-    """Distinct sites overall, per beam and per plan."""
+    """Distinct sites overall, per beam and per plan; null beams and plans form no group."""
     combos = recent.select("site_id", "beam", "plan").distinct()
     dims = F.array(
         F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("value")),
@@ -131,5 +131,4 @@ def site_coverage(recent: DataFrame) -> DataFrame:
         F.struct(F.lit("plan").alias("dimension"), F.col("plan").alias("value")),
     )
     stacked = combos.select("site_id", F.explode(dims).alias("_d")).select("site_id", "_d.*")
-    stacked = stacked.where(F.col("value").isNotNull() | (F.col("dimension") == "beam"))
-    return stacked.groupBy("dimension", "value").agg(F.count_distinct("site_id").alias("sites"))
+    return stacked.where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(F.count_distinct("site_id").alias("sites"))

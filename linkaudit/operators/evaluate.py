@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.config import DAY_TYPES, PRINCIPAL, RAN, YES
+from linkaudit.config import DAY_TYPES, NO, PRINCIPAL, RAN, YES
 from linkaudit.functions.speed import share
 from linkaudit.operators.joins import checked_broadcast
 from linkaudit.operators.quantiles import exact_percentiles
@@ -153,3 +153,48 @@ def margin_floor_by_hour(lists: DataFrame, stats: DataFrame) -> DataFrame:
     p = exact_percentiles(joined, ["day_type", "hour"], ["margin"], [P05])
     floor = F.get("margin", 0).alias("margin_p05")
     return p.join(found, ["day_type", "hour"]).select("day_type", "hour", floor, "rows", "with_stats")
+
+
+# Standard errors on either side of an estimate that hold the true value 95 times in 100.
+CONFIDENCE = 1.96
+ALL_PLANS = "all"
+
+
+def fleet_compliance(history: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per day type and plan, the fleet's compliance as estimated from listed site-hours alone.
+
+    The lists name good sites in more hours, so tests are not weighed one by
+    one: the pass shares of a site's hours are averaged first, then the sites.
+    ``fleet_share`` is the same average over all tests, for comparison, and
+    ``scheduled_share`` the plain share that the lists suggest.  Tests are
+    counted per site and hour before they meet the lists, so a busy site is not
+    shuffled row by row.
+    """
+    judged = history.where((F.col("status") == RAN) & F.col("meets_plan").isin(YES, NO))
+    plans = F.explode(F.array_distinct(F.array_compact(F.array(F.lit(ALL_PLANS), "plan")))).alias("plan")
+    counted = judged.groupBy(*SITE_HOUR, "plan").agg(F.count(F.lit(1)).alias("_tests"), F.count_if(F.col("meets_plan") == YES).alias("_yes"))
+    cells = counted.select(*SITE_HOUR, plans, "_tests", "_yes").groupBy(*SITE_HOUR, "plan").agg(
+        F.sum("_tests").alias("_tests"), F.sum("_yes").alias("_yes")
+    )
+    listed = lists.select(*SITE_HOUR).distinct().withColumn("_listed", F.lit(True))
+    marked = cells.join(listed, SITE_HOUR, "left")
+    in_list = lambda c: F.when(F.col("_listed"), c)
+    hour_share = F.col("_yes") / F.col("_tests")
+    sites = marked.groupBy("day_type", "plan", "site_id").agg(
+        F.avg(in_list(hour_share)).alias("_share"),
+        F.avg(hour_share).alias("_fleet"),
+        F.sum(in_list(F.col("_yes"))).alias("_yes"),
+        F.sum(in_list(F.col("_tests"))).alias("_tests"),
+    )
+    out = sites.groupBy("day_type", "plan").agg(
+        F.count("_share").alias("sites"),
+        F.avg("_share").alias("estimate"),
+        F.stddev_samp("_share").alias("_spread"),
+        F.sum("_yes").alias("_yes"),
+        F.sum("_tests").alias("_tests"),
+        F.avg("_fleet").alias("fleet_share"),
+    )
+    margin = F.when(F.col("sites") > 1, CONFIDENCE * F.col("_spread") / F.sqrt("sites")).alias("margin")
+    return out.where(F.col("sites") > 0).select(
+        "day_type", "plan", "sites", "estimate", margin, share("_yes", "_tests").alias("scheduled_share"), "fleet_share"
+    )

@@ -21,7 +21,7 @@ from linkaudit.config import (
     WINDOW_DAYS,
     WORKDAY,
 )
-from linkaudit.functions.dates import date_from_parts, is_weekend
+from linkaudit.functions.dates import date_from_parts, is_weekend, normalize_date
 from linkaudit.functions.speed import nan_to_null
 from linkaudit.operators.joins import checked_broadcast
 from linkaudit.sources.schemas import DEDUP_KEY, HISTORY_COLUMNS
@@ -47,7 +47,7 @@ def normalize_tests(tests: DataFrame) -> DataFrame:
         "plan",
         "up_limit",
         "down_limit",
-        F.to_date("test_time").alias("test_date"),
+        normalize_date("test_time").alias("test_date"),
         "hour",
         "status",
         nan_to_null("down_kbps").alias("down_kbps"),
@@ -155,7 +155,7 @@ def build_history(tests: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def last_test_date(tests: DataFrame) -> DataFrame:
     """One-row table with the greatest calendar date of ``test_time``."""
-    return tests.select(F.max(F.to_date("test_time")).alias("last_date"))
+    return tests.select(F.max(normalize_date("test_time")).alias("last_date"))
 
 
 def window_bounds(last_date: DataFrame, days: int = WINDOW_DAYS):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.config import NO_BEAM, PRINCIPAL, REPORT_SITE_CLASS
+from linkaudit.functions.dates import normalize_date
 from linkaudit.functions.speed import nan_to_null
 from linkaudit.operators import prepare
 from linkaudit.sources.schemas import DEDUP_KEY
@@ -70,7 +71,7 @@ def parse_report(lines: DataFrame) -> DataFrame:
         "plan",
         decimal_comma("up_limit_text").alias("up_limit"),
         decimal_comma("down_limit_text").alias("down_limit"),
-        F.try_to_date(F.col("test_date_text"), REPORT_DATE_FORMAT).alias("test_date"),
+        normalize_date("test_date_text", REPORT_DATE_FORMAT).alias("test_date"),
         "hour",
         "status",
         decimal_comma("down_text").alias("down_kbps"),
@@ -97,4 +98,4 @@ def ingest_reports(lines: DataFrame, register: DataFrame, calendar: DataFrame) -
 
 def last_report_date(lines: DataFrame) -> DataFrame:
     """One-row table with the greatest parsed test date of all report lines."""
-    return lines.select(F.max(F.try_to_date(F.col("test_date_text"), REPORT_DATE_FORMAT)).alias("last_date"))
+    return lines.select(F.max(normalize_date("test_date_text", REPORT_DATE_FORMAT)).alias("last_date"))

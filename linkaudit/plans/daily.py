@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkaudit import session
 from linkaudit.config import PRODUCTION, WEEKEND_WINDOW_DAYS, WINDOW_DAYS, WEEKEND, WORKDAY
-from linkaudit.operators import describe, evaluate, prepare, release, scorecard
+from linkaudit.operators import describe, evaluate, prepare, release, scorecard, service
 from linkaudit.plans.common import tables
 from linkaudit.plans.published_lists import freshness
 from linkaudit.plans.scheduling import ScheduleBuild
@@ -34,7 +34,8 @@ def run_daily(
     1. Clean the extract and store the history (date-partitioned) under
        ``out_dir/history``; every later step reads that stored table.
     2. Write the working-day and weekend scorecards and site summaries and
-       the compliance curves, stamped with ``run_date``.
+       the compliance curves, stamped with ``run_date``, and the sites that are
+       still down, for the repair crews.
     3. Build the production schedule for both day types, write its release
        checks, crosstabs and the hours in which its sites meet their plan, and
        log a warning for each check that found a fault.
@@ -70,6 +71,7 @@ def _run(spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None
     sinks.write_scorecard(scorecard.site_summary(workday), reports, "site_summary_hab", run_date)
     sinks.write_scorecard(scorecard.site_summary(weekend), reports, "site_summary_fds", run_date)
     sinks.write_curve(describe.compliance_curve(recent), reports)
+    sinks.write_open_outages(service.site_outages(hist), reports, run_date)
 
     build = ScheduleBuild(recent, t.speed_tests, PRODUCTION)
     build.schedule.write.parquet(f"{out}/built_schedule")

@@ -215,7 +215,8 @@ def schedule_slots_met(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_floor_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day type and hour, 5th percentile of the listed sites' median margins."""
-    site_stats = stats.site_hour_stats(recent(spark, data_dir), ["day_type", "plan", "phase"])
+    window = session.cut_lineage(recent(spark, data_dir), "window")  # counts and medians both read it
+    site_stats = stats.site_hour_stats(window, ["day_type", "plan", "phase"])
     return evaluate.margin_floor_by_hour(_lists(spark, data_dir), site_stats)
 
 

@@ -1,12 +1,13 @@
-"""Service reports: outages, compliance per region, and how published hour lists were carried out."""
+"""Service reports: outages and their repair, speed shifts, compliance of regions and fleet, and how hour lists were carried out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkaudit.operators import prepare, service
+from linkaudit.operators import evaluate, prepare, published, service, shifts
 from linkaudit.plans.cleaning import EXTRACT_HISTORY_SQL
 from linkaudit.plans.common import history, tables
+from linkaudit.plans.published_lists import CURRENT_LISTS_SQL
 
 SITE_OUTAGES_SQL = f"""
 WITH d AS (
@@ -80,6 +81,70 @@ SELECT n.day_type, n.published_at, coalesce(days, 0) AS days, slots * coalesce(d
 FROM n LEFT JOIN g USING (day_type, published_at)
 """
 
+OUTAGE_REPAIR_TIMES_SQL = f"""
+WITH s AS (
+  SELECT site_id, state FROM site_register
+  QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY register_id DESC) = 1
+), h AS (
+  SELECT DISTINCT site_id, test_date FROM ({EXTRACT_HISTORY_SQL})
+), o AS (
+  SELECT s.state, still_open,
+         date_diff('day', first_day, CASE WHEN still_open THEN last_day ELSE (
+           SELECT min(h.test_date) FROM h WHERE h.site_id = o.site_id AND h.test_date > o.last_day) END) AS days
+  FROM ({SITE_OUTAGES_SQL}) o LEFT JOIN s USING (site_id)
+), d AS (
+  SELECT state, days, count(*) FILTER (WHERE NOT still_open) AS repaired,
+         sum(count(*)) OVER (PARTITION BY state ORDER BY days DESC)::BIGINT AS at_risk
+  FROM o GROUP BY state, days
+), p AS (
+  SELECT *, list(1 - repaired / at_risk) OVER (PARTITION BY state ORDER BY days) AS parts FROM d
+)
+SELECT state, days::INT AS days, at_risk, repaired, list_product(parts) AS still_down FROM p WHERE repaired > 0
+"""
+
+FLEET_COMPLIANCE_ESTIMATE_SQL = f"""
+WITH j AS (
+  SELECT h.*, EXISTS (SELECT 1 FROM ({CURRENT_LISTS_SQL}) l
+                      WHERE l.day_type = h.day_type AND l.site_id = h.site_id AND l.hour = h.hour) AS listed
+  FROM ({EXTRACT_HISTORY_SQL}) h WHERE status = 'E' AND meets_plan IN ('SI', 'NO')
+), t AS (
+  SELECT day_type, site_id, hour, listed, meets_plan, 'all' AS plan FROM j
+  UNION ALL SELECT day_type, site_id, hour, listed, meets_plan, plan FROM j WHERE plan IS NOT NULL
+), c AS (
+  SELECT day_type, plan, site_id, hour, listed, avg((meets_plan = 'SI')::INT) AS share,
+         count(*) FILTER (WHERE meets_plan = 'SI') AS yes, count(*) AS tests
+  FROM t GROUP BY ALL
+), s AS (
+  SELECT day_type, plan, site_id, avg(share) FILTER (WHERE listed) AS share, avg(share) AS fleet,
+         sum(yes) FILTER (WHERE listed) AS yes, sum(tests) FILTER (WHERE listed) AS tests
+  FROM c GROUP BY ALL
+)
+SELECT day_type, plan, count(share) AS sites, avg(share) AS estimate,
+       CASE WHEN count(share) > 1 THEN 1.96 * stddev_samp(share) / sqrt(count(share)) END AS margin,
+       sum(yes)::DOUBLE / sum(tests) AS scheduled_share, avg(fleet) AS fleet_share
+FROM s GROUP BY day_type, plan HAVING count(share) > 0
+"""
+
+SITE_SPEED_SHIFTS_SQL = f"""
+WITH d AS (
+  SELECT site_id, test_date, median(down_kbps / down_limit) AS v
+  FROM ({EXTRACT_HISTORY_SQL}) WHERE status = 'E' AND down_kbps IS NOT NULL AND down_limit > 0 GROUP BY ALL
+), n AS (
+  SELECT site_id, count(*) AS days, var_pop(v) * count(*) AS total FROM d GROUP BY site_id
+), p AS (
+  SELECT a.site_id, a.test_date AS shift_date,
+         avg(b.v) FILTER (WHERE b.test_date < a.test_date) AS before, avg(b.v) FILTER (WHERE b.test_date >= a.test_date) AS after,
+         var_pop(b.v) FILTER (WHERE b.test_date < a.test_date) * count(*) FILTER (WHERE b.test_date < a.test_date)
+           + var_pop(b.v) FILTER (WHERE b.test_date >= a.test_date) * count(*) FILTER (WHERE b.test_date >= a.test_date) AS w
+  FROM d a JOIN d b USING (site_id) GROUP BY ALL
+  HAVING count(*) FILTER (WHERE b.test_date < a.test_date) >= 7 AND count(*) FILTER (WHERE b.test_date >= a.test_date) >= 7
+), s AS (
+  SELECT site_id, shift_date, before, after, days, CASE WHEN w > 0 THEN (total - w) / (w / (days - 2)) END AS strength
+  FROM p JOIN n USING (site_id) QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY w, shift_date) = 1
+)
+SELECT *, strength >= 12 AS lasting FROM s
+"""
+
 
 def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells in which every test of a site failed, and whether they are still open, for the repair crews."""
@@ -99,3 +164,23 @@ def schedule_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     _, last = prepare.window_bounds(prepare.last_test_date(t.speed_tests))
     return service.schedule_execution(history(spark, data_dir), t.published_schedule, last)
+
+
+def outage_repair_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, how long sites stay down before they work again; outages still open count for as long as they were watched."""
+    return service.outage_repair_times(history(spark, data_dir), tables(spark, data_dir).site_register)
+
+
+def fleet_compliance_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fleet's compliance, with a margin of error, from the tests of the current hour lists alone.
+
+    The lists favour good sites, so their plain pass share is too high; it is
+    reported beside the estimate, and so is what all tests say.
+    """
+    lists = published.current_lists(tables(spark, data_dir).published_schedule)
+    return evaluate.fleet_compliance(history(spark, data_dir), lists)
+
+
+def site_speed_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date from which each site became slower or faster against its contract, and whether the change lasts."""
+    return shifts.speed_shifts(shifts.daily_ratios(history(spark, data_dir)))

@@ -187,7 +187,7 @@ SELECT *, si + no AS total, CASE WHEN si + no > 0 THEN si::DOUBLE / (si + no) EN
 SITE_COVERAGE_SQL = f"""
 WITH r AS ({RECENT_TESTS_SQL})
 SELECT 'all' AS dimension, 'all' AS value, count(DISTINCT site_id) AS sites FROM r
-UNION ALL SELECT 'beam', CAST(beam AS VARCHAR), count(DISTINCT site_id) FROM r GROUP BY beam
+UNION ALL SELECT 'beam', CAST(beam AS VARCHAR), count(DISTINCT site_id) FROM r WHERE beam IS NOT NULL GROUP BY beam
 UNION ALL SELECT 'plan', plan, count(DISTINCT site_id) FROM r WHERE plan IS NOT NULL GROUP BY plan
 """
 
@@ -357,12 +357,12 @@ def approx_plan_hour_p05(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_beam_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct sites and exact test count per day and beam."""
+    """Approximate distinct sites and exact test count per day and beam; tests without a beam are left out."""
     from pyspark.sql import functions as F
 
     from linkaudit.plans.common import history
 
-    return history(spark, data_dir).groupBy("test_date", "beam").agg(
+    return history(spark, data_dir).where(F.col("beam").isNotNull()).groupBy("test_date", "beam").agg(
         F.approx_count_distinct("site_id", APPROX_RSD).cast("double").alias("sites"),
         F.count(F.lit(1)).alias("tests"),
     )

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkaudit import session
+from linkaudit.operators.joins import checked_broadcast
+
 # Header of the daily extract (";"-separated) and the column each feeds.
 EXTRACT_HEADER = {
     "ID": "site_id",
@@ -90,8 +93,6 @@ def with_input_position(df: DataFrame, name: str) -> DataFrame:
     ordered by file and block start gives each split its offset.  No step
     sorts all rows in one task.
     """
-    from linkaudit import session
-
     scanned = session.cut_lineage(
         df.select(
             "*",
@@ -109,7 +110,7 @@ def with_input_position(df: DataFrame, name: str) -> DataFrame:
     )
     position = (F.col("_offset") + F.col("_mono") - F.col("_first")).cast("long")
     return (
-        scanned.join(F.broadcast(offsets), ["_file", "_block"])
+        scanned.join(checked_broadcast(offsets), ["_file", "_block"])
         .withColumn(name, position)
         .drop("_file", "_block", "_mono", "_first", "_offset", "_metadata")
     )

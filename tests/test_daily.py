@@ -22,6 +22,8 @@ def test_daily_run_publishes_checked_lists_once(spark, sf001, scratch):
     checks = {(r.day_type, r.check_name): int(r.cases) for r in read(f"{out}/reports/release_checks_20261102").collect()}
     assert checks["hab", "rows"] + checks["fds", "rows"] == export.count()
     assert read(f"{out}/reports/schedule_crosstab_20261102").count() > 0
+    down = read(f"{out}/reports/open_outages_20261102")
+    assert down.columns == ["site_id", "date_text", "day_name", "down_days", "tests", "last_success"] and down.count() > 0
     assert read(f"{out}/reports/schedule_slots_met_20261102").where("int(down_hours) > int(hours)").count() == 0
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         daily.run_daily(spark, sf001, out, day)

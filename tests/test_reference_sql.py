@@ -53,6 +53,10 @@ CASES = [
     (service_reports.schedule_execution, service_reports.SCHEDULE_EXECUTION_SQL),
     (service_reports.site_outages, service_reports.SITE_OUTAGES_SQL),
     (service_reports.state_monthly_compliance, service_reports.STATE_MONTHLY_COMPLIANCE_SQL),
+    (service_reports.outage_repair_times, service_reports.OUTAGE_REPAIR_TIMES_SQL),
+    (service_reports.fleet_compliance_estimate, service_reports.FLEET_COMPLIANCE_ESTIMATE_SQL),
+    (service_reports.site_speed_shifts, service_reports.SITE_SPEED_SHIFTS_SQL),
+    (streaming_jobs.live_outage_alerts, streaming_jobs.LIVE_OUTAGE_ALERTS_SQL),
     (streaming_jobs.history_stream_ingest, cleaning.EXTRACT_HISTORY_SQL),
 ]
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from linkaudit.operators import allocate, evaluate, repair, service
+from linkaudit.operators import allocate, evaluate, repair, service, shifts
 
 KEYS = ["day_type", "plan"]
 
@@ -66,3 +66,32 @@ def test_replacements_are_reliable_and_on_no_beam(spark):
     rates = spark.createDataFrame([("hab", "p", s, 4, r) for s, r in ((1, 1.0), (2, 0.9), (3, 1.0), (4, None))], "day_type string, plan string, site_id long, passes long, pass_rate double")
     beams = spark.createDataFrame([(1, -1), (2, -1), (3, 12), (4, -1)], "site_id long, beam int")
     assert [r.site_id for r in repair.replacement_pool(rates, beams, KEYS).collect()] == [1]
+
+
+def test_open_outages_count_as_watched_not_as_repaired(spark):
+    # Site 1: down for 2 days, repaired; site 2: repaired after 4; site 3: down for 3 days and still so; site 4 has no region.
+    rows = [(1, 1, "F"), (1, 3, "E"), (2, 1, "F"), (2, 5, "E"), (3, 1, "F"), (3, 4, "N"), (4, 2, "F"), (4, 3, "E")]
+    tests = spark.createDataFrame([(s, day(d), st) for s, d, st in rows], "site_id long, test_date date, status string")
+    register = spark.createDataFrame([(i, i, "x") for i in (1, 2, 3)] + [(0, 1, "old")], "register_id long, site_id long, state string")
+    found = {(r.state, r.days): (r.at_risk, r.repaired, r.still_down) for r in service.outage_repair_times(tests, register).collect()}
+    assert found == {("x", 2): (3, 1, pytest.approx(2 / 3)), ("x", 4): (1, 1, 0.0), (None, 1): (1, 1, 0.0)}
+
+
+def test_fleet_estimate_weighs_sites_not_tests(spark):
+    """Site 1 is listed in two hours and passes nearly always; site 2 is listed once and fails."""
+    rows = [("hab", 1, 6, "SI")] * 8 + [("hab", 1, 7, "SI"), ("hab", 1, 7, "NO"), ("hab", 2, 6, "NO"), ("hab", 2, 9, "SI"), ("hab", 3, 9, "SI")]
+    tests = spark.createDataFrame([(*r, "E", None) for r in rows], "day_type string, site_id long, hour int, meets_plan string, status string, plan string")
+    lists = spark.createDataFrame([("hab", 1, 6), ("hab", 1, 7), ("hab", 2, 6), ("hab", 2, 6)], "day_type string, site_id long, hour int")
+    (row,) = evaluate.fleet_compliance(tests, lists).collect()
+    spread = ((0.75 - 0.375) ** 2 * 2) ** 0.5
+    assert tuple(row) == ("hab", "all", 2, 0.375, pytest.approx(1.96 * spread / 2**0.5), 9 / 11, pytest.approx((0.75 + 0.5 + 1) / 3))
+
+
+def test_speed_shift_is_found_where_it_happened(spark):
+    daily = [(1, d, 1.0 + d % 2 / 100 - (d > 12) / 2) for d in range(1, 29)]  # half as fast from the 13th on
+    daily += [(2, d, 0.1) for d in range(1, 15)] + [(3, d, 1.0) for d in range(1, 14)]
+    df = spark.createDataFrame([(s, day(d), v) for s, d, v in daily], "site_id long, test_date date, ratio double")
+    slower, steady = sorted(shifts.speed_shifts(df).collect())
+    assert (slower.site_id, slower.shift_date, slower.days, slower.lasting) == (1, day(13), 28, True)
+    assert (slower.before, slower.after) == (pytest.approx(1.005), pytest.approx(0.505))
+    assert tuple(steady) == (2, day(8), 0.1, 0.1, 14, None, None)

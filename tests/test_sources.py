@@ -113,3 +113,41 @@ def test_recent_window_range_reaches_the_scan(spark, sf001):
         recent(spark, sf001).explain("formatted")
     pushed = [line for line in out.getvalue().splitlines() if line.startswith("PushedFilters")]
     assert any("GreaterThanOrEqual(test_time" in p and "LessThan(test_time" in p for p in pushed)
+
+
+def test_calendar_and_register_files_round_trip(spark, scratch):
+    calendar, register = os.path.join(scratch, "holidays"), os.path.join(scratch, "register")
+    days = spark.createDataFrame([(2026, 12, 25, "Navidad"), (2026, 1, 1, None)], "YEAR int, MONTH int, DAY int, NAME string")
+    sinks.write_semicolon_csv(days, calendar)
+    assert sorted(map(str, delimited.read_holidays_csv(spark, calendar).collect())) == sorted(map(str, days.toDF("year", "month", "day", "name").collect()))
+    unnamed = os.path.join(scratch, "unnamed")
+    sinks.write_semicolon_csv(days.drop("NAME"), unnamed)
+    assert [r.name for r in delimited.read_holidays_csv(spark, unnamed).collect()] == [None, None]
+    with open(register, "w", encoding="utf-8") as f:
+        f.write("ID;ID BENEFICIARIO;TIPO;ESTADO\n9;10001;1A;Córdoba\n8;10002; 1a;\n")
+    back = delimited.read_site_register_csv(spark, register)
+    assert back.columns == ["site_id", "site_class", "state"]
+    assert sorted(tuple(r) for r in back.collect()) == [(10001, "1A", "Córdoba"), (10002, " 1a", None)]
+
+
+def test_curve_files_hold_one_variant_each(spark, scratch):
+    curve = spark.createDataFrame(
+        [("all", "p", 6, 3, 1, 0.75), ("successful", "p", 6, 3, 0, 1.0), ("all", "q", 7, 0, 2, 0.0)],
+        "variant string, plan string, hour int, si long, no long, si_share double",
+    )
+    for path, variant in zip(sinks.write_curve(curve, scratch), ("all", "successful")):
+        back = spark.read.option("header", True).schema(curve.schema).csv(path)
+        assert sorted(back.collect()) == sorted(curve.where(F.col("variant") == variant).collect())
+
+
+def test_input_position_holds_over_many_splits(spark, scratch):
+    path = os.path.join(scratch, "long.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("n\n" + "".join(f"{i}\n" for i in range(20_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        rows = delimited.with_input_position(spark.read.option("header", True).csv(path).select("n", "_metadata"), "at").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == 20_000 and all(int(r.n) == r["at"] for r in rows)
