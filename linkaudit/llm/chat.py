@@ -32,27 +32,28 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     Kinds: ``message`` opens a turn, ``delta`` appends to its text, ``edit``
     replaces it, ``regenerate`` empties it for the deltas to come.  An edit or
-    regeneration also drops later turns that were written before it.  Events
-    of one turn and sequence number apply in the order of kind, role and text.
-    Null texts are empty, null roles too.
+    regeneration also drops all that was written to later turns until then; such
+    a turn is only there again if later events write to it, and holds these
+    alone.  Events of one turn and sequence number apply in the order of kind
+    (``delta`` last), role and text.  A turn has the last role its events name.
+    Null texts are empty, null roles too.  Other columns are left out.
     """
     event = F.struct("seq", F.when(F.col("kind") == "delta", 1).otherwise(0).alias("adds"), "kind", "role", "text")
     turns = events.groupBy("conv_id", "turn").agg(
         F.sort_array(F.collect_list(event)).alias("events"),
-        F.max("seq").alias("last"),
         F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))).alias("changed"),
     )
-    reset = F.array_max(F.transform(F.filter("events", lambda e: e["adds"] == 0), lambda e: e["seq"]))
-    turns = turns.withColumn("reset", reset)
-    valid = F.filter("events", lambda e: F.col("reset").isNull() | (e["seq"] > F.col("reset")) | ((e["seq"] == F.col("reset")) & (e["kind"] != "regenerate")))
     earlier = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    alive = turns.withColumn("cut", F.max("changed").over(earlier)).where(F.col("cut").isNull() | (F.col("last") > F.col("cut")))
+    cut = turns.withColumn("cut", F.max("changed").over(earlier))
+    alive = cut.withColumn("events", F.filter("events", lambda e: F.col("cut").isNull() | (e["seq"] > F.col("cut")))).where(F.size("events") > 0)
+    start = F.array_max(F.transform("events", lambda e, i: F.when(e["adds"] == 0, i)))
+    written = F.filter("events", lambda e, i: (i >= F.coalesce("start", F.lit(0))) & (e["kind"] != "regenerate"))
     roles = F.filter(F.transform("events", lambda e: e["role"]), lambda r: r.isNotNull())
-    return alive.select(
+    return alive.withColumn("start", start).select(
         "conv_id",
         "turn",
         F.coalesce(F.get(roles, F.size(roles) - 1), F.lit("")).alias("role"),
-        F.array_join(F.transform(valid, lambda e: F.coalesce(e["text"], F.lit(""))), "").alias("text"),
+        F.array_join(F.transform(written, lambda e: F.coalesce(e["text"], F.lit(""))), "").alias("text"),
     )
 
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import uuid
 
 import numpy as np
@@ -155,6 +156,33 @@ def test_chat_events_fold_and_texts_survive_the_template(spark):
     assert chat.render(chat.fold_events(events.limit(0))).count() == 0
 
 
+def fold(log: list[tuple]) -> dict[int, tuple[str, str]]:
+    """The turns of one chat log, event by event."""
+    turns: dict[int, tuple[str, str]] = {}
+    for _, _, kind, turn, role, text in sorted(log, key=lambda e: e[1]):
+        if kind in ("edit", "regenerate"):
+            turns = {t: said for t, said in turns.items() if t <= turn}
+        old_role, old_text = turns.get(turn, ("", ""))
+        new = "" if kind == "regenerate" else text or ""
+        turns[turn] = (role if role is not None else old_role, old_text + new if kind == "delta" else new)
+    return turns
+
+
+def test_folds_match_a_fold_event_by_event(spark):
+    """Made-up logs; in the first, text comes late to a turn that an edit dropped."""
+    draw = random.Random(9)
+    kinds = ["message", "delta", "delta", "edit", "regenerate"]
+    logs = [[(0, 1, "message", 2, "user", "a"), (0, 2, "message", 3, "user", "DROPPED"), (0, 3, "edit", 2, None, "b"), (0, 4, "delta", 3, None, "+late")]]
+    for c in range(1, 150):
+        logs.append([(c, s, draw.choice(kinds), draw.randrange(4), draw.choice(["user", "assistant", None]), draw.choice(["x", "yy", None])) for s in range(draw.randrange(1, 14))])
+    rows = [event for log in logs for event in log]
+    draw.shuffle(rows)
+    found = chat.fold_events(spark.createDataFrame(rows, "conv_id long, seq long, kind string, turn long, role string, text string")).collect()
+    assert fold(logs[0])[3] == ("", "+late")
+    wanted = {(c, turn, *said) for c, log in enumerate(logs) for turn, said in fold(log).items()}
+    assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
+
+
 def test_mix_meets_targets_and_repeats(spark):
     draw = random.Random(1)
     rows = [(i, draw.choice(["a", "b", "c", None]), draw.randrange(0, 400)) for i in range(9000)]
@@ -221,6 +249,28 @@ def test_keys_in_lower_case_and_in_addresses_are_found(spark):
     assert [[s.kind for s in r.secrets] for r in found.collect()] == [["entropy"]] * len(keys) + [[]] * len(harmless)
 
 
+def test_very_long_texts_are_scanned_in_seconds(spark):
+    """A long random string, as of an embedded image, and a text with very many keys, all made up."""
+    draw = random.Random(8)
+    run = "".join(draw.choice(secret_scan.ALPHABET) for _ in range(1_000_000))
+    keys = [f"token=k{i:05d}x9Kd02LmQp7RtVw3Z" for i in range(20_000)]
+    began = time.monotonic()
+    found = secret_scan.find_secrets(spark.createDataFrame([(run,), (" ".join(keys),)], "text string")).withColumn("n", F.size("secrets"))
+    rows = secret_scan.redact(found).collect()
+    assert time.monotonic() - began < 120
+    assert [r.n for r in rows] == [1, len(keys)]
+    assert [r.text for r in rows] == ["[SECRET]", " ".join(["[SECRET]"] * len(keys))]
+
+
+def test_secrets_match_plain_python_on_odd_documents(spark):
+    rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "documents.parquet")).select("text")
+    kinds = {"assign": secret_scan.ASSIGN, "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    long_enough = {"assign": lambda m: len(m[1]) >= 6, "access": lambda m: len(m[0]) >= 20, "hex": lambda m: len(m[0]) >= 24}
+    for r in secret_scan.find_secrets(rows).collect():
+        wanted = [(m.start(), m.end(), kind) for kind, pattern in kinds.items() for m in re.finditer(pattern, r.text or "") if long_enough[kind](m)]
+        assert sorted((s.start, s.end, s.kind) for s in r.secrets if s.kind != "entropy") == sorted(wanted)
+
+
 def test_window_entropy_equals_the_definition(spark):
     draw = random.Random(2)
     values = ["".join(draw.choice("abcdef0123") for _ in range(n)) for n in (20, 25, 60)]
