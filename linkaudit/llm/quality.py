@@ -33,10 +33,14 @@ MEASURES = {
     "word_length": "word_chars / greatest(n_words, 1)",
 }
 # A limit is the median plus this many times the distance from the lower quartile to it, which junk in up to half of the rows does not move, ...
-REACH = 8.0
-# ... and at least this far above the median, so that a group without spread rejects nobody for a trifle.
-MARGIN = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.2, "word_length": 5.0}
-# Groups of fewer rows have no limits of their own.
+REACH = 12.0
+# ... and at least this far above the median, so that a group without spread rejects nobody for a trifle.  For shares this
+# decides where most documents have none; for the length of words it is a part of the group's own median.
+MARGIN = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.15}
+LONGER_WORDS = 0.2
+# Languages differ in these by nature, so all rows together don't bound the widest groups.
+BY_LANGUAGE = ("word_length",)
+# Groups of fewer rows have no limits of their own: their quartiles would be those of a few documents.
 LEAST_ROWS = 50
 
 
@@ -96,12 +100,13 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def thresholds(measured: DataFrame, groups: list[str]) -> DataFrame:
+def thresholds(measured: DataFrame, groups: list[str], least_rows: int = LEAST_ROWS) -> DataFrame:
     """One row per group with the highest accepted value of each measure.
 
     ``groups`` go from wide to narrow.  A group's limits are the lowest among
-    its own and those of the wider groups around it, up to all rows together;
-    groups of fewer than 50 rows only have the wider ones.  Sketches are built
+    its own and those of the wider groups around it, up to all rows together
+    (for the length of words, up to the first of ``groups``);
+    groups of fewer than ``least_rows`` rows only have the wider ones.  Sketches are built
     per task and merged, so a source of any size is summarised without
     gathering it; wider groups merge the sketches of the narrow ones.
     """
@@ -109,7 +114,8 @@ def thresholds(measured: DataFrame, groups: list[str]) -> DataFrame:
     sketched = shares.groupBy(*groups).agg(*(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     sketches = cut_lineage(sketched, "sketches")
     at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-    above = lambda m: F.greatest(F.lit(MARGIN[m]), REACH * (at(m, 0.5) - at(m, 0.25)))
+    least = lambda m: F.lit(MARGIN[m]) if m in MARGIN else LONGER_WORDS * at(m, 0.5)
+    above = lambda m: F.greatest(least(m), REACH * (at(m, 0.5) - at(m, 0.25)))
 
     def own_limits(keys: list[str]) -> DataFrame:
         merged = sketches.groupBy(*keys).agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
@@ -121,23 +127,26 @@ def thresholds(measured: DataFrame, groups: list[str]) -> DataFrame:
         wider = limits.withColumnsRenamed({f"max_{m}": f"_max_{m}" for m in MEASURES})
         own = own_limits(groups[:depth])
         both = join_groups(own, wider, groups[: depth - 1]) if depth > 1 else own.crossJoin(wider)
-        lowest = lambda m: F.when(F.col("_rows") < LEAST_ROWS, F.col(f"_max_{m}")).otherwise(F.least(f"max_{m}", f"_max_{m}"))
+        bounded = lambda m: F.col(f"max_{m}") if depth == 1 and m in BY_LANGUAGE else F.least(f"max_{m}", f"_max_{m}")
+        lowest = lambda m: F.when(F.col("_rows") < least_rows, F.col(f"_max_{m}")).otherwise(bounded(m))
         limits = both.select(*groups[:depth], *(lowest(m).alias(f"max_{m}") for m in MEASURES))
     return limits
 
 
-def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
+def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"), least_rows: int = LEAST_ROWS) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to the rows of ``measure``.
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in repeated
     windows.  ``kept``: not base_failed, and no measure above its group's limit.
     Rows that fail the base rules do not shape the limits.  ``groups`` go from
-    wide to narrow.  A null language or source is a group of its own.  The measures are stored first: they are read
+    wide to narrow; a null language or source is a group of its own.  Repeated
+    rows are judged alike, an empty table gives an empty table, and columns of
+    the names added are replaced.  The measures are stored first: they are read
     twice, and a filter on the verdict must not be pushed into their formulas.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = cut_lineage(measured, "measures").withColumn("base_failed", failed)
-    limits = thresholds(rows.where(~F.col("base_failed")), list(groups)).withColumnsRenamed({g: f"_{g}" for g in groups})
+    limits = thresholds(rows.where(~F.col("base_failed")), list(groups), least_rows).withColumnsRenamed({g: f"_{g}" for g in groups})
     same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
     joined = rows.join(checked_broadcast(limits), same, "left")
     usual = F.lit(True)

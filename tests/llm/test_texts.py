@@ -230,6 +230,18 @@ def test_quality_limits_hold_in_small_and_in_bad_sources(spark):
     assert [r.text for r in alone.where("kept").distinct().collect()] == [good]
 
 
+def test_limits_follow_the_group_and_repeats_below_the_base_rule_count(spark):
+    """Made-up measures: words are longer in one language, and one document repeats 18 of 100 words."""
+    names = "lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
+    rows = [(lang, "s", 100, chars + i % 5 * 4, 0, 5, 0, 0) for lang, chars in (("en", 480), ("de", 900)) for i in range(200)]
+    rows += [("en", "s", 100, 900, 0, 5, 0, 0), ("en", "s", 100, 485, 0, 5, 0, 18), ("de", "s", 100, 905, 0, 5, 0, 0)]
+    measured = spark.createDataFrame(rows, names)
+    limits = {r.lang: r.max_word_length for r in quality.thresholds(measured, ["lang"]).collect()}
+    assert 5 < limits["en"] < 7 and 9 < limits["de"]
+    dropped = quality.judge(measured).where("NOT kept").select("lang", "word_chars", "n_repeat_words", "base_failed").collect()
+    assert sorted(tuple(r) for r in dropped) == [("en", 485, 18, False), ("en", 900, 0, False)]
+
+
 def test_secrets_are_found_and_masked(spark):
     key = "AKIA" + "Q7" * 8  # made up
     token = "x9Kd02LmQp7RtVw3Zy5BnC8f"  # made up
