@@ -44,9 +44,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stage_path(spark: SparkSession, name: str) -> str:
+    """A new path for an intermediate table, which an open ``temporary_stages`` deletes when it ends."""
+    path = scratch_path(spark, name)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
+    return path
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables that ``cut_lineage`` stores inside the block when it ends.
+    """Delete the tables that ``cut_lineage`` and other steps store inside the block when it ends.
 
     Whatever is read after the block must have been written elsewhere.
     """
@@ -86,8 +94,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     if not all(_parquet_storable(f.dataType) for f in df.schema.fields):
         checkpoint_root(spark)
         return df.checkpoint(eager=True)
-    path = scratch_path(spark, name)
-    if (stored := _stored.get()) is not None:
-        stored.append(path)
+    path = stage_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
