@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from linkaudit.llm import vocabulary
 from linkaudit.llm.bpe import byte_characters
 from linkaudit.operators.joins import checked_broadcast
-from linkaudit.session import scratch_path
+from linkaudit.session import stage_path, temporary_stages
 
 MAX_BITS = 20
 STRIDE = 512
@@ -184,10 +184,16 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str, end_id: int = 0, key:
 
     Null texts count as empty and get ``end_id`` alone; null keys come first;
     repeated rows are written as often as they occur; an empty table gives
-    empty tables.  The driver gets one count per id of the vocabulary.
+    empty tables.  The driver gets one count per id of the vocabulary.  The
+    plain ids, which are stored until the codes are known, are deleted at the end.
     """
+    with temporary_stages(df.sparkSession):
+        _write(df, path, tokenizer, end_id, key, text)
+
+
+def _write(df: DataFrame, path: str, tokenizer: str, end_id: int, key: str, text: str) -> None:
     spark = df.sparkSession
-    stored = scratch_path(spark, "ids")
+    stored = stage_path(spark, "ids")
     vocabulary_file = vocabulary.share(spark, tokenizer)
     # Until the codes are known, ids take two bytes where the vocabulary allows.
     width = "<u2" if max(end_id, vocabulary_file.value.highest_id()) < 1 << 16 else "<u4"
