@@ -41,11 +41,12 @@ def write_shards(
     total = df.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
     spread = F.xxhash64(F.lit(seed), key, text, F.spark_partition_id())
-    bucket = F.pmod(spread, F.lit(buckets)).cast("int").alias("bucket")
-    rows = df.select(F.struct(*df.columns).alias("row"), shard_of(key, shards).alias("shard"), bucket)
-    # One bucket to a task: partitions are as many as buckets, and the order is drawn once, where it is written.
-    scattered = rows.repartition(shards * buckets, "shard", "bucket").groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows"))
-    mixed = scattered.select("shard", "bucket", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("position", "row"))
+    number = (shard_of(key, shards) * buckets + F.pmod(spread, F.lit(buckets))).cast("int").alias("number")
+    rows = df.select(F.struct(*df.columns).alias("row"), number)
+    # A bucket's number is that of its task, so each task holds one; the order is drawn once, where it is written.
+    scattered = rows.repartitionById(shards * buckets, "number").groupBy("number").agg(F.collect_list("row").alias("rows"))
+    shard, bucket = F.floor(F.col("number") / buckets).cast("int").alias("shard"), (F.col("number") % buckets).alias("bucket")
+    mixed = scattered.select(shard, bucket, F.posexplode(F.shuffle("rows", F.lit(seed))).alias("position", "row"))
     mixed.select("row.*", "shard", "bucket", "position").write.parquet(path)
 
 

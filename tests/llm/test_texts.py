@@ -204,6 +204,8 @@ def test_shards_hold_every_row_once(spark, docs, scratch):
     assert all(s == list(range(len(s))) for s in slots.values())
     moved = docs.select(sharding.shard_of("doc_id", 4).alias("a"), sharding.shard_of("doc_id", 5).alias("b")).where("a <> b and b <> 4")
     assert moved.count() == 0
+    stored = spark.read.parquet(path).groupBy(F.input_file_name().alias("file"))
+    assert {r.n for r in stored.agg(F.countDistinct("shard", "bucket").alias("n")).collect()} == {1}
 
 
 def test_quality_measures_match_plain_python(docs):
