@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkaudit.operators import evaluate, prepare, published, service, shifts
+from linkaudit.operators import evaluate, prepare, published, service, shared_outages, shifts
 from linkaudit.plans.cleaning import EXTRACT_HISTORY_SQL
 from linkaudit.plans.common import history, tables
 from linkaudit.plans.published_lists import CURRENT_LISTS_SQL
@@ -145,6 +146,29 @@ WITH d AS (
 SELECT *, strength >= 12 AS lasting FROM s
 """
 
+SHARED_OUTAGE_DAYS_SQL = f"""
+WITH s AS (
+  SELECT site_id, state FROM site_register
+  QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY register_id DESC) = 1
+), d AS (
+  SELECT site_id, test_date, count(*) FILTER (WHERE status = 'E') = 0 AS is_down,
+         max(beam) FILTER (WHERE beam <> -1) AS beam
+  FROM ({EXTRACT_HISTORY_SQL}) WHERE test_date < (SELECT max(CAST(test_time AS DATE)) FROM speed_tests) GROUP BY ALL
+), g AS (
+  SELECT 'fleet' AS dimension, 'all' AS value, test_date, is_down FROM d
+  UNION ALL SELECT 'beam', beam::VARCHAR, test_date, is_down FROM d WHERE beam IS NOT NULL
+  UNION ALL SELECT 'state', state, test_date, is_down FROM d JOIN s USING (site_id) WHERE state IS NOT NULL
+), c AS (
+  SELECT dimension, value, test_date, count(*) AS sites, count(*) FILTER (WHERE is_down) AS down FROM g GROUP BY ALL
+), r AS (
+  SELECT a.*, (coalesce(sum(b.down), 0) + 1) / (coalesce(sum(b.sites), 0) + 2) AS rate
+  FROM c a LEFT JOIN c b ON a.dimension = b.dimension AND a.value = b.value AND a.test_date <> b.test_date GROUP BY ALL
+), e AS (SELECT *, sites * rate AS expected FROM r), z AS (
+  SELECT *, CASE WHEN down > expected THEN exp(down - expected) * pow(expected / down, down) ELSE 1 END AS chance FROM e
+)
+SELECT dimension, value, test_date, sites, down, expected, chance, down > 1 AND chance < 1e-4 AS shared FROM z
+"""
+
 
 def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells in which every test of a site failed, and whether they are still open, for the repair crews."""
@@ -184,3 +208,14 @@ def fleet_compliance_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_speed_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date from which each site became slower or faster against its contract, and whether the change lasts."""
     return shifts.speed_shifts(shifts.daily_ratios(history(spark, data_dir)))
+
+
+def shared_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many sites of the fleet, each beam and each region were down, and whether so many point to one cause.
+
+    The extract's last date is an incomplete day, on which few tests make a site look down, and is left out.
+    """
+    t = tables(spark, data_dir)
+    _, last = prepare.window_bounds(prepare.last_test_date(t.speed_tests))
+    complete = history(spark, data_dir).where(F.col("test_date") < F.lit(last))
+    return shared_outages.shared_outages(complete, t.site_register)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkaudit.plans import cleaning, published_lists, reports, scorecards, service_reports, statistics, streaming_jobs
+from linkaudit.plans import cleaning, published_lists, reports, scorecards, service_reports, speed_outlook, statistics, streaming_jobs
 from tests.compare import assert_same
 
 CASES = [
@@ -56,6 +56,9 @@ CASES = [
     (service_reports.outage_repair_times, service_reports.OUTAGE_REPAIR_TIMES_SQL),
     (service_reports.fleet_compliance_estimate, service_reports.FLEET_COMPLIANCE_ESTIMATE_SQL),
     (service_reports.site_speed_shifts, service_reports.SITE_SPEED_SHIFTS_SQL),
+    (service_reports.shared_outage_days, service_reports.SHARED_OUTAGE_DAYS_SQL),
+    (speed_outlook.speed_forecast_accuracy, speed_outlook.SPEED_FORECAST_ACCURACY_SQL),
+    (speed_outlook.site_speed_forecast, speed_outlook.SITE_SPEED_FORECAST_SQL),
     (streaming_jobs.live_outage_alerts, streaming_jobs.LIVE_OUTAGE_ALERTS_SQL),
     (streaming_jobs.history_stream_ingest, cleaning.EXTRACT_HISTORY_SQL),
 ]
