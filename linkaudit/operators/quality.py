@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from linkaudit import session
 from linkaudit.operators.joins import checked_broadcast
+from linkaudit.operators.repeats import split_repeats
 
 
 # Copies of one row above which a group is matched through a broadcast, so
@@ -20,7 +21,8 @@ HOT_COPIES = 1_000_000
 def duplicate_rows(df: DataFrame, order: str = "seq", hot_copies: int = HOT_COPIES) -> DataFrame:
     """Rows equal to a row of lower ``order`` in every other column.
 
-    A partial aggregate over the whole row finds each group of copies, its
+    Rows that have no copy are left out first, without a shuffle; the others
+    are stored.  A partial aggregate over the whole row finds each group of copies, its
     first ``order`` and its size (grouping treats NULLs as equal and NaN as
     equal to NaN).  Only groups with two or more copies are matched back to
     the rows, with NULL-safe equality.  Groups of more than ``hot_copies``
@@ -31,6 +33,7 @@ def duplicate_rows(df: DataFrame, order: str = "seq", hot_copies: int = HOT_COPI
     size check and the join read the same table.
     """
     rest = [c for c in df.columns if c != order]
+    df = session.cut_lineage(split_repeats(df, rest)[1], "repeats")
     groups = session.cut_lineage(
         df.groupBy(*rest)
         .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_copies"))

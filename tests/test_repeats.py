@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from linkaudit.operators import quality
 from linkaudit.operators.repeats import split_repeats
 
 
@@ -14,3 +15,12 @@ def test_only_rows_that_may_have_an_equal_are_compared(spark):
     assert compared >= set(range(80))
     assert len(compared) < 100
     assert {r.seq for r in single.collect()} == set(range(20_000)) - compared
+
+
+def test_repeated_deliveries_are_looked_for_among_few_rows(spark, monkeypatch):
+    stored, store = [], quality.session.cut_lineage
+    monkeypatch.setattr(quality.session, "cut_lineage", lambda df, *name: stored.append(store(df, *name)) or stored[-1])
+    value = F.when(F.col("id") < 4, F.lit(7)).otherwise(F.col("id"))
+    found = quality.duplicate_rows(spark.range(5_000).select(F.col("id").alias("seq"), value.alias("site_id")))
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 7), (2, 0, 7), (3, 0, 7), (7, 0, 7)]
+    assert 5 <= stored[0].count() < 50
