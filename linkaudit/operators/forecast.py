@@ -31,16 +31,21 @@ def expected_speeds(speeds: DataFrame, start: dt.date, half_lives: list[float])
     age of a day alone: sums replace the usual day-by-day smoothing, and no
     site's history has to be walked in order.
     """
-    half_life = F.explode(F.array(*[F.lit(h) for h in half_lives])).alias("half_life")
-    known = speeds.where(F.col("test_date") < F.lit(start)).select("*", half_life)
+    known = speeds.where((F.col("test_date") < F.lit(start)) & F.col("site_id").isNotNull())
     age = F.date_diff(F.lit(start), "test_date")
-    weighed = known.withColumn("_w", F.pow(F.lit(0.5), age / F.col("half_life")))
-    hours = weighed.groupBy("half_life", "site_id", "hour").agg(
-        F.count(F.lit(1)).alias("days"), F.sum("_w").alias("_w"), F.sum(F.col("_w") * F.col("speed")).alias("_s")
-    )
-    levels = hours.groupBy("half_life", "site_id").agg((F.sum("_s") / F.sum("_w")).alias("level"))
+    sums = []
+    for half_life in half_lives:
+        weight = F.pow(F.lit(0.5), age / F.lit(half_life))
+        weighed = F.sum(weight * F.col("speed")).alias("_s")
+        sums.append(F.struct(F.lit(half_life).alias("half_life"), F.sum(weight).alias("_w"), weighed))
+    # A site has one row per hour and date at most: they meet once, and all sums are made where they are.
+    hours = known.repartition("site_id").groupBy("site_id", "hour").agg(F.count(F.lit(1)).alias("days"), F.array(*sums).alias("_sums"))
+    hours = hours.select("site_id", "hour", "days", F.inline("_sums"))
+    tested = F.map_from_entries(F.collect_list(F.struct("hour", F.struct("days", "_w", "_s"))))
+    levels = hours.groupBy("site_id", "half_life").agg((F.sum("_s") / F.sum("_w")).alias("level"), tested.alias("_tested"))
     every_hour = F.explode(F.sequence(F.lit(FIRST_HOUR), F.lit(LAST_HOUR))).alias("hour")
-    cells = levels.select("*", every_hour).join(hours, ["half_life", "site_id", "hour"], "left")
+    cells = levels.select("*", every_hour).withColumn("_cell", F.try_element_at("_tested", F.col("hour")))
+    cells = cells.select("half_life", "site_id", "level", "hour", "_cell.*")
     own = F.when(F.col("level") > 0, F.col("_s") / F.col("_w") / F.col("level"))
     cells = cells.withColumns({"_own": own, "_w": F.when(own.isNotNull(), F.col("_w")).otherwise(0.0)})
     trust = F.col("_w") / (F.col("_w") + PATTERN_DAYS)
@@ -48,7 +53,7 @@ def expected_speeds(speeds: DataFrame, start: dt.date, half_lives: list[float])
         (F.sum(trust * F.col("_own")) / F.sum(trust)).alias("_fleet")
     )
     pattern = trust * F.coalesce("_own", F.lit(0.0)) + (1 - trust) * F.coalesce("_fleet", F.lit(1.0))
-    return cells.join(fleet, ["half_life", "hour"], "left").select(
+    return cells.join(F.broadcast(fleet), ["half_life", "hour"], "left").select(
         "half_life",
         "site_id",
         "hour",

@@ -80,3 +80,16 @@ def test_a_beam_that_fails_as_a_whole_is_told_from_chance(spark):
         ("beam", "4", day(5), 10, 10), ("fleet", "all", day(5), 40, 11)
     }
     assert found.where("dimension = 'state'").count() == 20
+
+
+def test_forecasts_shuffle_speeds_once_for_all_half_lives(spark):
+    speeds = spark.createDataFrame([(1, 6, day(1), 5.0)], "site_id long, hour int, test_date date, speed double")
+    expected = forecast.expected_speeds(speeds, day(9), list(forecast.HALF_LIVES))
+    assert expected.count() == 15 * len(forecast.HALF_LIVES)
+    shuffles = {line.split("hashpartitioning(")[1].split(", ")[0] for line in plan_of(expected) if "hashpartitioning(" in line}
+    assert {s.split("#")[0] for s in shuffles} == {"site_id", "half_life"}
+    assert not any("Exchange" in line and "half_life" in line and "site_id" in line for line in plan_of(expected))
+
+
+def plan_of(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
