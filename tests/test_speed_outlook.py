@@ -91,5 +91,14 @@ def test_forecasts_shuffle_speeds_once_for_all_half_lives(spark):
     assert not any("Exchange" in line and "half_life" in line and "site_id" in line for line in plan_of(expected))
 
 
+def test_half_lives_are_forecast_alike_alone_and_together(spark):
+    rows = [(s, h, day(d), 100.0 * s + h * d) for s in (1, 2) for h in (6, 9) for d in (1, 4, 6)] + [(None, 6, day(2), 1.0)]
+    speeds = spark.createDataFrame(rows, "site_id long, hour int, test_date date, speed double")
+    together = forecast.expected_speeds(speeds, day(7), [3.0, 7.0]).where("half_life = 7").orderBy("site_id", "hour").collect()
+    alone = forecast.expected_speeds(speeds, day(7), [7.0]).orderBy("site_id", "hour").collect()
+    assert [(r.site_id, r.hour, r.days) for r in alone] == [(s, h, 3 if h in (6, 9) else 0) for s in (1, 2) for h in range(6, 21)]
+    assert [r.expected for r in together] == pytest.approx([r.expected for r in alone])
+
+
 def plan_of(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
