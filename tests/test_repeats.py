@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from linkaudit.operators import quality
+from linkaudit.operators import prepare, quality
 from linkaudit.operators.repeats import split_repeats
 
 
@@ -24,3 +24,10 @@ def test_repeated_deliveries_are_looked_for_among_few_rows(spark, monkeypatch):
     found = quality.duplicate_rows(spark.range(5_000).select(F.col("id").alias("seq"), value.alias("site_id")))
     assert sorted(map(tuple, found.collect())) == [(1, 0, 7), (2, 0, 7), (3, 0, 7), (7, 0, 7)]
     assert 5 <= stored[0].count() < 50
+
+
+def test_tests_delivered_once_stay_in_the_task_that_reads_them(spark):
+    rows = spark.range(0, 1_000, 1, 4).select(F.col("id").alias("seq"), F.col("id").alias("site_id"), F.lit("1A").alias("phase"))
+    kept = prepare.dedup_tests(rows, ["site_id"]).select("seq", F.spark_partition_id().alias("task")).collect()
+    assert len(kept) == 1_000
+    assert len({(r.seq // 250, r.task) for r in kept}) == 4
