@@ -32,10 +32,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkaudit import session
+from linkaudit.operators.joins import join_groups
 
 BUCKETS = 1024
 FINAL_DISTINCT = 200_000
 MAX_LEVELS = 8
+# Groups are counted together in so many parts to find those that may be large.
+GROUP_PARTS = 65_536
 
 
 def _bucket(buckets: int) -> Column:
@@ -217,3 +220,45 @@ def exact_percentiles(
     if rows_name:
         aggs.append(F.sum(F.when(F.col("_m") == 0, F.col("_rows"))).cast("long").alias(rows_name))
     return per_column.groupBy(*keys).agg(*aggs)
+
+
+def small_group_percentiles(
+    df: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    probs: list[float],
+    counts: dict[str, Column],
+    most_rows: int = FINAL_DISTINCT,
+) -> DataFrame:
+    """:func:`exact_percentiles` for very many groups of mostly few rows, such as site-hours.
+
+    Rows are shuffled once and each group's values are sorted where they meet.
+    Only groups that may hold more than ``most_rows`` rows are spread by value.
+    ``counts`` names further aggregates over the same groups.  ``df`` is read
+    twice, so it should be a stored table.
+    """
+    part = F.pmod(F.xxhash64(*keys), F.lit(GROUP_PARTS))
+    sizes = df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # Every part listed holds over ``most_rows`` rows, so there are few.
+    large = [r["_part"] for r in sizes.where(F.col("_n") > most_rows).collect()]
+    further = [c.alias(name) for name, c in counts.items()]
+    values = [F.col(c).cast("double") for c in columns]
+    sorted_values = [
+        F.sort_array(F.collect_list(F.when(~F.isnan(v), v))).alias(f"_values{i}") for i, v in enumerate(values)
+    ]
+
+    def at(i: int, p: float) -> Column:
+        pos = (F.size(f"_values{i}") - 1).cast("double") * F.lit(float(p))
+        lower, higher = (F.get(f"_values{i}", r(pos).cast("int")) for r in (F.floor, F.ceil))
+        return _interpolate(pos, lower, higher)
+
+    found = [
+        F.when(F.size(f"_values{i}") > 0, F.array(*[at(i, p) for p in probs])).alias(c) for i, c in enumerate(columns)
+    ]
+    few = df.where(~part.isin(large)) if large else df
+    out = few.repartition(*keys).groupBy(*keys).agg(*sorted_values, *further).select(*keys, *found, *counts)
+    if not large:
+        return out
+    many = df.where(part.isin(large))
+    spread = exact_percentiles(many, keys, columns, probs)
+    return out.unionByName(join_groups(spread, many.groupBy(*keys).agg(*further), keys))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.config import CRITICAL, FAIR, GOOD, NO, YES
-from linkaudit.operators.quantiles import exact_percentiles
+from linkaudit.operators.quantiles import small_group_percentiles
 from linkaudit.functions.speed import (
     ADAPTIVE_QUANTILES,
     at_least,
@@ -43,24 +43,17 @@ def adaptive_quantiles(
     """Per group, a quantile of each speed chosen by its non-null count.
 
     At most 5 values use the median, 6 to 10 the 0.2 quantile, more the 0.1
-    quantile, all linearly interpolated.  The exact quantiles are spread by
-    value, so a site holding a large share of all tests is not gathered in
-    one task.
+    quantile, all linearly interpolated.  ``tests`` should be a stored table: it
+    is read twice, once to find busy groups, whose values are spread over
+    several tasks.
     """
-    q = exact_percentiles(
-        tests,
-        keys,
-        list(speeds),
-        list(ADAPTIVE_QUANTILES),
-        names=[f"_q_{c}" for c in speeds],
-        count_names=[f"_n_{c}" for c in speeds],
-        rows_name="tests",
-    )
+    known = {f"_n_{c}": F.count(F.when(~F.isnan(c), F.col(c))) for c in speeds}
+    q = small_group_percentiles(tests, keys, list(speeds), list(ADAPTIVE_QUANTILES), {"tests": F.count(F.lit(1)), **known})
     names = {"down_kbps": "down_q", "up_kbps": "up_q"}
     return q.select(
         *keys,
         "tests",
-        *[quantile_by_count(f"_n_{c}", f"_q_{c}").alias(names.get(c, f"{c}_q")) for c in speeds],
+        *[quantile_by_count(f"_n_{c}", c).alias(names.get(c, f"{c}_q")) for c in speeds],
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.config import NO, RAN, RELIABLE_MIN_TESTS, YES
 from linkaudit.functions.speed import health_class, share, speed_margin
-from linkaudit.operators.quantiles import exact_percentiles
+from linkaudit.operators.quantiles import small_group_percentiles
 from linkaudit.operators.ranking import rank_within
 
 PRODUCTION_KEYS = ["day_type", "plan", "phase"]
@@ -27,21 +27,20 @@ def _successful(recent: DataFrame, keys: list[str]) -> DataFrame:
 def site_hour_stats(recent: DataFrame, keys: list[str] = PRODUCTION_KEYS) -> DataFrame:
     """Per group, site and hour: median margin, test count and pass rate.
 
-    Counts come from one partial aggregate; the exact median is spread by
-    value (:func:`exact_percentiles`), so a busy site-hour is not gathered in
-    one task.
+    ``recent`` should be a stored table: it is read twice, once to find busy
+    site-hours, whose medians are spread over several tasks.
     """
     margin = speed_margin("up_kbps", "down_kbps", "up_limit", "down_limit")
     group = [*keys, "site_id", "hour"]
-    ran = _successful(recent, keys).withColumn("_margin", margin)
-    si = F.count_if(F.col("meets_plan") == YES)
-    no = F.count_if(F.col("meets_plan") == NO)
-    counts = ran.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), si.alias("_si"), no.alias("_no"))
-    medians = exact_percentiles(ran, group, ["_margin"], [0.5], ["_q"])
-    out = counts.join(medians, group, "left")
-    return out.select(
+    ran = _successful(recent, keys).withColumn("margin", margin)
+    counts = {
+        "n": F.count(F.lit(1)),
+        "_si": F.count_if(F.col("meets_plan") == YES),
+        "_no": F.count_if(F.col("meets_plan") == NO),
+    }
+    return small_group_percentiles(ran, group, ["margin"], [0.5], counts).select(
         *group,
-        F.get("_q", 0).alias("margin"),
+        F.get("margin", 0).alias("margin"),
         "n",
         share("_si", F.col("_si") + F.col("_no")).alias("pass_rate"),
     )

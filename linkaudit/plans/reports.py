@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkaudit import session
 from linkaudit.config import PRINCIPAL, REPORT_SITE_CLASS, WINDOW_DAYS, WORKDAY
 from linkaudit.operators import prepare, profile, reports, scorecard
 from linkaudit.plans.common import tables
@@ -62,7 +63,8 @@ def report_workday_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working-day scorecard computed from the report files; writes the file."""
     t = tables(spark, data_dir)
     ingested = report_ingest_frame(spark, data_dir)
-    recent = prepare.trailing_window(ingested, reports.last_report_date(t.report_tests), WINDOW_DAYS)
+    window = prepare.trailing_window(ingested, reports.last_report_date(t.report_tests), WINDOW_DAYS)
+    recent = session.cut_lineage(window, "window")
     cells = prepare.select_tests(recent, source=PRINCIPAL, day_type=WORKDAY)
     quantiles = scorecard.adaptive_quantiles(cells, ["site_id", "hour"])
     profiles = profile.latest_attributes(recent, ["plan", "up_limit", "down_limit"], order="_order")

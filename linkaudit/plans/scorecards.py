@@ -105,7 +105,7 @@ def score(cells_source: DataFrame, profile_source: DataFrame, day_type: str) ->
 
 
 def workday_scorecard_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    window = recent(spark, data_dir, WINDOW_DAYS)
+    window = session.cut_lineage(recent(spark, data_dir, WINDOW_DAYS), "window")
     return score(window, window, WORKDAY)
 
 

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from linkaudit.operators.quantiles import exact_percentiles
+from linkaudit.operators.quantiles import exact_percentiles, small_group_percentiles
+from linkaudit.operators.stats import site_hour_stats
 
 PROBS = [0.0, 0.05, 0.1, 0.2, 0.5, 1.0]
 
@@ -57,3 +58,24 @@ def test_single_column_and_heavy_duplicates(spark):
     # n = 504: position 503 * 0.999 = 502.497 lies between the last 2.0 and the 9.0.
     assert got[1][2] == pytest.approx(2.0 + 0.497 * 7.0)
     assert got[2] == [4.0, 4.0, 4.0, 4.0]
+
+
+@pytest.mark.parametrize("most_rows", [200_000, 30, 0])
+def test_small_groups_agree_with_percentile_whatever_their_size(spark, most_rows):
+    df = spark.createDataFrame([*_rows(), (None, 1, 4.0, 2.0), (None, 1, 5.0, None)], "g int, h int, v double, w double")
+    counts = {"rows": F.count(F.lit(1)), "known": F.count("w")}
+    found = small_group_percentiles(df, ["g", "h"], ["v", "w"], PROBS, counts, most_rows).collect()
+    want, sizes = _reference(df), {(r.g, r.h): (r.rows, r.known) for r in df.groupBy("g", "h").agg(*(c.alias(n) for n, c in counts.items())).collect()}
+    assert len(found) == len(want)
+    for r in found:
+        assert _close(want[r.g, r.h][0], r.v) and _close(want[r.g, r.h][1], r.w), r
+        assert sizes[r.g, r.h] == (r.rows, r.known)
+
+
+def test_site_hours_are_shuffled_once(spark):
+    columns = ["'hab' day_type", "id % 50 site_id", "6 hour", "'E' status", "'SI' meets_plan"]
+    speeds = [f"cast(id as double) {c}" for c in ("up_kbps", "down_kbps", "up_limit", "down_limit")]
+    per_hour = site_hour_stats(spark.range(500).selectExpr(*columns, *speeds), ["day_type"])
+    assert {(r.margin, r.n, r.pass_rate) for r in per_hour.collect()} == {(0.0, 10, 1.0)}
+    plan = per_hour._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Window" not in plan and "Scan parquet" not in plan
