@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkaudit.operators.quantiles import exact_percentiles, small_group_percentiles
+from linkaudit.operators.scorecard import adaptive_quantiles
 from linkaudit.operators.stats import site_hour_stats
 
 PROBS = [0.0, 0.05, 0.1, 0.2, 0.5, 1.0]
@@ -79,3 +80,11 @@ def test_site_hours_are_shuffled_once(spark):
     assert {(r.margin, r.n, r.pass_rate) for r in per_hour.collect()} == {(0.0, 10, 1.0)}
     plan = per_hour._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan and "Window" not in plan and "Scan parquet" not in plan
+
+
+def test_scorecard_speeds_are_shuffled_once(spark):
+    tests = spark.range(60).selectExpr("id % 20 site_id", "6 hour", "cast(id as double) down_kbps", "cast(null as double) up_kbps")
+    scores = adaptive_quantiles(tests, ["site_id", "hour"])
+    assert {(r.down_q - r.site_id, r.up_q, r.tests) for r in scores.collect()} == {(20.0, None, 3)}
+    plan = scores._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan and "Scan parquet" not in plan
