@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkaudit import session
 from linkaudit.config import FIRST_HOUR, LAST_HOUR
 from linkaudit.functions.hashing import seeded_hash, seeded_uniform_index
 from linkaudit.operators.ranking import count_up, global_rank
@@ -26,18 +27,21 @@ def random_baseline(history: DataFrame, size: DataFrame, seed: int) -> DataFrame
     """(hour, slot, site_id, draw) of a random schedule with ``size`` sites per hour.
 
     ``size`` is a one-row table; sizing it with the fleet rule guarantees
-    room for every site (15 x ceil(0.3 N) >= N).
+    room for every site (15 x ceil(0.3 N) >= N).  Ordered sites and slots are
+    stored, so the history is not read again for each use.
     """
     sites = global_rank(
         history.select("site_id").distinct().withColumn("_h", seeded_hash(seed, F.lit("site"), "site_id")),
         "_h",
         "site_rank",
     ).drop("_h")
+    sites = session.cut_lineage(sites, "sites")
     slots = global_rank(
         baseline_slots(size).withColumn("_h", seeded_hash(seed, F.lit("slot"), "hour", "slot")),
         "_h",
         "slot_rank",
     ).drop("_h")
+    slots = session.cut_lineage(slots, "slots")
     cover = slots.join(sites, F.col("slot_rank") == F.col("site_rank")).select(
         "hour", "slot", "site_id", F.lit("cover").alias("draw")
     )

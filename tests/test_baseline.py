@@ -54,3 +54,9 @@ def test_overflow_lists_hours_wanted_by_too_many(spark):
     capacity = spark.createDataFrame([("hab", 1), ("fds", 1)], "day_type string, capacity long")
     found = allocate.hour_overflow(options, capacity, ["day_type"]).select("day_type", "hour", "demand", "capacity", "excess")
     assert sorted(tuple(r) for r in found.collect()) == [("hab", 6, 3, 1, 2), ("hab", 8, 2, 1, 1)]
+
+
+def test_history_is_not_read_again_when_the_list_is_used(spark, drawn):
+    tests, size, _ = drawn
+    plan = baseline.random_baseline(tests, size, SEED)._jdf.queryExecution().sparkPlan().toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
