@@ -15,14 +15,19 @@ from linkaudit.config import DAY_TYPES, NO, PRINCIPAL, RAN, YES
 from linkaudit.functions.speed import share
 from linkaudit.operators.joins import checked_broadcast
 from linkaudit.operators.quantiles import exact_percentiles
+from linkaudit.operators.repeats import likely_members
 
 P05 = 0.05
 SITE_HOUR = ["day_type", "site_id", "hour"]
 
 
 def match_schedule(history: DataFrame, lists: DataFrame) -> DataFrame:
-    """Tests whose (day type, site, hour) is in the list; each test counted once."""
-    return history.join(lists.select("day_type", "site_id", "hour"), ["day_type", "site_id", "hour"], "left_semi")
+    """Tests whose (day type, site, hour) is in the list; each test counted once.
+
+    Most tests outside the list are dropped where they are read, so they are not shuffled to meet it.
+    """
+    listed = lists.select(*SITE_HOUR)
+    return likely_members(history, listed, SITE_HOUR).join(listed, SITE_HOUR, "left_semi")
 
 
 def scenarios(history: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:

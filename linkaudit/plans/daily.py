@@ -60,7 +60,7 @@ def _run(spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None
     sinks.store_history(prepare.build_history(t.speed_tests, t.holiday_calendar), history_path)
     hist = sinks.read_history(spark, history_path)
     last = prepare.last_test_date(t.speed_tests)
-    recent = session.cut_lineage(prepare.trailing_window(hist, last, WINDOW_DAYS))
+    recent = prepare.trailing_window(hist, last, WINDOW_DAYS)
     month = prepare.trailing_window(hist, last, WEEKEND_WINDOW_DAYS)
 
     reports = f"{out}/reports"
@@ -73,7 +73,7 @@ def _run(spark: SparkSession, data_dir: str, out_dir: str, run_date: date | None
     sinks.write_curve(describe.compliance_curve(recent), reports)
     sinks.write_open_outages(service.site_outages(hist), reports, run_date)
 
-    build = ScheduleBuild(recent, t.speed_tests, PRODUCTION)
+    build = ScheduleBuild(recent, t.speed_tests, PRODUCTION, stored=True)
     build.schedule.write.parquet(f"{out}/built_schedule")
     schedule = spark.read.parquet(f"{out}/built_schedule")
     checks = session.cut_lineage(release.release_checks(schedule, build.recent), "release-checks")

@@ -42,11 +42,15 @@ class ScheduleBuild:
 
     ``recent`` is the trailing window of the history and ``raw`` the raw
     extract (for the fleet size).  Day type and strata are grouping columns;
-    no stage loops over groups in Python.
+    no stage loops over groups in Python.  The window is stored first, unless
+    it is read from a ``stored`` history.
     """
 
-    def __init__(self, recent_tests: DataFrame, raw: DataFrame, config: ScheduleConfig = PRODUCTION):
+    def __init__(
+        self, recent_tests: DataFrame, raw: DataFrame, config: ScheduleConfig = PRODUCTION, stored: bool = False
+    ):
         self.config = config
+        self._stored = stored
         self._raw = raw
         if config.strata:
             self.strata = list(config.strata)
@@ -62,7 +66,8 @@ class ScheduleBuild:
     def recent(self) -> DataFrame:
         cols = ["seq", "site_id", "hour", "status", "plan", "phase", "beam", "up_limit", "down_limit",
                 "up_kbps", "down_kbps", "meets_plan", "day_type", *[s for s in self.strata if s == "stratum"]]
-        return session.cut_lineage(self._recent.select(*cols))
+        window = self._recent.select(*cols)
+        return window if self._stored else session.cut_lineage(window)
 
     @cached_property
     def target(self) -> DataFrame:

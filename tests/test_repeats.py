@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from linkaudit.operators import prepare, quality
-from linkaudit.operators.repeats import split_repeats
+from linkaudit.operators import evaluate, prepare, quality
+from linkaudit.operators.repeats import likely_members, split_repeats
 
 
 def test_only_rows_that_may_have_an_equal_are_compared(spark):
@@ -31,3 +31,15 @@ def test_tests_delivered_once_stay_in_the_task_that_reads_them(spark):
     kept = prepare.dedup_tests(rows, ["site_id"]).select("seq", F.spark_partition_id().alias("task")).collect()
     assert len(kept) == 1_000
     assert len({(r.seq // 250, r.task) for r in kept}) == 4
+
+
+def test_few_tests_outside_a_list_are_shuffled_to_meet_it(spark):
+    day_type = F.when(F.col("id") % 7 > 0, F.lit("hab")).alias("day_type")
+    history = spark.range(20_000).select(day_type, F.col("id").alias("site_id"), F.lit(6).alias("hour"))
+    lists = spark.range(0, 100).selectExpr("'hab' day_type", "cast(id as int) site_id", "6L hour")
+    listed = {site for site in range(100) if site % 7}
+    near = {r.site_id for r in likely_members(history, lists, evaluate.SITE_HOUR).collect()}
+    assert near >= listed and len(near) < 150
+    matched = evaluate.match_schedule(history, lists.unionByName(lists))
+    assert sorted(r.site_id for r in matched.collect()) == sorted(listed)
+    assert "_bits" in matched._jdf.queryExecution().optimizedPlan().toString()

@@ -113,3 +113,9 @@ def test_release_checks_find_planted_faults(spark):
 def test_no_python_udf_in_plans(build):
     plan = build.schedule._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_stored_window_is_not_stored_again(spark, sf001, build):
+    window = build.recent
+    again = ScheduleBuild(window, tables(spark, sf001).speed_tests, PRODUCTION, stored=True)
+    assert set(again.recent.inputFiles()) == set(window.inputFiles())
