schedule_slot_compliance: count only speeds near the needed rank one by one

Symptom: with 25 million tests and 3 GB of memory, schedule_slot_compliance spilled 1,295 MB; the largest task held 948 MB.
Evidence: the task that joins tests to the lists also counted every distinct speed per list, plan and hour, in a table that outgrew memory.
Fix: speeds are stored once and counted in buckets about 1 % wide; only those in the bucket of the needed rank are then counted one by one. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1343 -> 806 s, shuffle 2.60 -> 1.67 GB, spill 0.86 -> 0.00 GB, read 2.51 -> 3.15 GB, longest task 51 -> 13 s, peak JVM execution memory of a task 1315 -> 371 MB; at 6 GB of input CPU 5291 -> 3756 s, shuffle 16.15 -> 10.38 GB, spill 3.46 -> 0.00 GB, read 14.98 -> 18.87 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 1248 -> 539 MB; with hot keys, at 1 GB of input CPU 1236 -> 866 s, shuffle 2.44 -> 1.59 GB, spill 0.86 -> 0.00 GB, read 2.49 -> 3.12 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 1280 -> 370 MB.

@@ -119,7 +119,7 @@ def slot_compliance(
     keys = keys or []
     ran = matched.where((F.col("status") == RAN) & F.col("plan").isNotNull())
     group = [*keys, "plan", "hour"]
-    q = exact_percentiles(ran, group, ["down_kbps", "up_kbps"], [P05], weight=weight)
+    q = exact_percentiles(ran, group, ["down_kbps", "up_kbps"], [P05], weight=weight, few_groups=True)
     p = q.select(*group, F.get("down_kbps", 0).alias("down_p05"), F.get("up_kbps", 0).alias("up_p05"))
     limits = checked_broadcast(
         plan_limits.select("plan", F.col("down_limit").alias("_dl"), F.col("up_limit").alias("_ul"))

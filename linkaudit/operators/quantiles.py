@@ -17,6 +17,11 @@ into one reducer.  Here the work is spread by value instead:
    the value at each rank is read off.  Groups that are small from the
    start (the usual case) skip straight to this step.
 
+Where groups are few but hold much of the input (``few_groups``), even the
+table of step 1 is long, and counting it fills the memory of tasks.  There the
+values are first counted in coarse buckets; only those in the bucket of a
+needed rank are then counted one by one, the others as one value per bucket.
+
 The value-count table is stored once in the checkpoint folder, so the
 input is evaluated a single time however many refinement rounds run.  The
 result equals ``percentile`` (linear interpolation between the two closest
@@ -32,13 +37,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkaudit import session
-from linkaudit.operators.joins import join_groups
+from linkaudit.operators.joins import checked_broadcast, join_groups
 
 BUCKETS = 1024
 FINAL_DISTINCT = 200_000
 MAX_LEVELS = 8
 # Groups are counted together in so many parts to find those that may be large.
 GROUP_PARTS = 65_536
+# Coarse buckets per unit of the logarithm: values in one differ by about 1 %.
+COARSE_STEPS = 100
 
 
 def _bucket(buckets: int) -> Column:
@@ -70,8 +77,8 @@ def _interpolate(pos: Column, lo_v: Column, hi_v: Column) -> Column:
     return F.when((lower == higher) | (lo_v == hi_v), lo_v).otherwise(mixed)
 
 
-def _narrow(table: DataFrame, gk: list[str], probs: list[float]) -> DataFrame:
-    """Groups of few distinct values: one window numbers them, one aggregate reads the ranks.
+def _at_ranks(table: DataFrame, gk: list[str], probs: list[float]) -> DataFrame:
+    """Per group the values at ``floor`` and ``ceil`` of each needed rank (``_lo0``, ``_hi0``, ...), its size and rows.
 
     ``table`` holds (gk, _v, _c) with NULL ``_v`` for missing values; the
     aggregate runs on the window's partitioning, so no further shuffle.
@@ -91,7 +98,12 @@ def _narrow(table: DataFrame, gk: list[str], probs: list[float]) -> DataFrame:
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
         aggs += [at(F.floor(pos)).alias(f"_lo{i}"), at(F.ceil(pos)).alias(f"_hi{i}")]
-    per = numbered.groupBy(*gk).agg(*aggs)
+    return numbered.groupBy(*gk).agg(*aggs)
+
+
+def _narrow(table: DataFrame, gk: list[str], probs: list[float]) -> DataFrame:
+    """Groups of few distinct values: one window numbers them, one aggregate reads the ranks."""
+    per = _at_ranks(table, gk, probs)
     q = F.array(
         *[
             _interpolate((F.col("_n") - 1).cast("double") * F.lit(float(p)), F.col(f"_lo{i}"), F.col(f"_hi{i}"))
@@ -101,6 +113,21 @@ def _narrow(table: DataFrame, gk: list[str], probs: list[float]) -> DataFrame:
     return per.select(*gk, "_n", "_rows", F.when(F.col("_n") > 0, q).alias("_q"))
 
 
+def _merge_far_values(values: DataFrame, gk: list[str], probs: list[float]) -> DataFrame:
+    """``values`` with one value for each coarse bucket that holds no needed rank.
+
+    Buckets keep their order and their rows, so the values at the ranks stay the same.
+    """
+    bucket = F.floor(F.signum("_v") * F.log1p(F.abs("_v")) * COARSE_STEPS)
+    counts = values.groupBy(*gk, bucket.alias("_v")).agg(F.sum("_w").alias("_c"))
+    ends = [F.col(f"_{end}{i}") for i in range(len(probs)) for end in ("lo", "hi")]
+    near = session.cut_lineage(_at_ranks(counts, gk, probs).select(*gk, F.array(*ends).alias("_near")))
+    middle = bucket + 0.5
+    merged = F.signum(middle) * F.expm1(F.abs(middle) / COARSE_STEPS)
+    value = F.when(F.array_contains("_near", bucket), F.col("_v")).otherwise(merged)
+    return join_groups(values, checked_broadcast(near), gk).select(*gk, "_w", value.alias("_v"))
+
+
 def _wide(
     counts: DataFrame, gk: list[str], probs: list[float], final_distinct: int, buckets: int, max_levels: int
 ) -> DataFrame:
@@ -176,6 +203,7 @@ def exact_percentiles(
     count_names: list[str] | None = None,
     rows_name: str | None = None,
     weight: str | None = None,
+    few_groups: bool = False,
     final_distinct: int = FINAL_DISTINCT,
     buckets: int = BUCKETS,
     max_levels: int = MAX_LEVELS,
@@ -187,10 +215,13 @@ def exact_percentiles(
     ``rows_name`` adds the group's row count.  ``weight`` names a whole-number
     column that says how often a row counts.  Groups (per column) with at
     most ``final_distinct`` distinct values are finished by one window;
-    larger ones are narrowed by histograms first.
+    larger ones are narrowed by histograms first.  ``few_groups`` says that
+    the groups are few and large; the rows are then stored and read twice.
     """
     names = names or list(columns)
     gk = [*keys, "_m"]
+    if few_groups:
+        df = session.cut_lineage(df.select(*keys, *columns, *([weight] if weight else [])), "values")
     stacked = F.explode(
         F.array(*[F.struct(F.lit(i).alias("_m"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])
     )
@@ -198,6 +229,8 @@ def exact_percentiles(
     values = df.select(*keys, times, stacked.alias("_s")).select(
         *keys, "_w", "_s._m", F.when(~F.isnan("_s._v"), F.col("_s._v")).alias("_v")
     )
+    if few_groups:
+        values = _merge_far_values(values, gk, probs)
     table = session.cut_lineage(values.groupBy(*gk, "_v").agg(F.sum("_w").alias("_c")))
 
     distinct = table.where(F.col("_v").isNotNull()).groupBy(*gk).agg(F.count(F.lit(1)).alias("_d"))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from linkaudit.operators import evaluate, quantiles
 from linkaudit.operators.quantiles import exact_percentiles, small_group_percentiles
 from linkaudit.operators.scorecard import adaptive_quantiles
 from linkaudit.operators.stats import site_hour_stats
@@ -51,6 +52,30 @@ def test_matches_percentile_at_every_refinement_depth(spark, final_distinct):
         assert _close(v, gv) and _close(w, gw), key
 
 
+@pytest.mark.parametrize("final_distinct", [200_000, 3])
+def test_few_large_groups_agree_with_percentile(spark, final_distinct):
+    odd = [(None, 1, v, 0.0) for v in (float("inf"), float("-inf"), -0.004, 0.0, 0.004, 1e300, 12_000.0, 12_000.1)]
+    df = spark.createDataFrame([*_rows(), *odd], "g int, h int, v double, w double")
+    found = exact_percentiles(df, ["g", "h"], ["v", "w"], PROBS, few_groups=True, final_distinct=final_distinct)
+    plain = exact_percentiles(df, ["g", "h"], ["v", "w"], PROBS)
+    by_group = {(r.g, r.h): (r.v, r.w) for r in found.collect()}
+    if final_distinct == 200_000:
+        assert {k: str(v) for k, v in by_group.items()} == {(r.g, r.h): str((r.v, r.w)) for r in plain.collect()}
+    for key, (v, w) in _reference(df.where("g is not null")).items():
+        assert _close(v, by_group[key][0]) and _close(w, by_group[key][1]), key
+
+
+def test_few_values_of_large_groups_are_counted_one_by_one(spark, monkeypatch):
+    stored, store = [], quantiles.session.cut_lineage
+    monkeypatch.setattr(quantiles.session, "cut_lineage", lambda df, *name: stored.append(store(df, *name)) or stored[-1])
+    tests = spark.range(20_000).selectExpr("'E' status", "'P' plan", "6 hour", "10000.0D + id down_kbps", "5000.0D + id up_kbps")
+    limits = spark.createDataFrame([("P", 11_000.0, 7_000.0)], "plan string, down_limit double, up_limit double")
+    row = evaluate.slot_compliance(tests, limits).first()
+    assert (row.down_p05, row.up_p05, row.down_ok, row.up_ok) == (pytest.approx(10_999.95), pytest.approx(5_999.95), 0, 0)
+    (counted,) = [t for t in stored if "_c" in t.columns]
+    assert counted.count() < 1_000
+
+
 def test_single_column_and_heavy_duplicates(spark):
     rows = [(1, 2.0)] * 500 + [(1, 1.0)] * 3 + [(1, 9.0)] + [(2, 4.0)]
     df = spark.createDataFrame(rows, "g int, v double")
