schedule_slots_met: do not sort the tests to meet the lists

Symptom: with 25 million tests and 3 GB of memory, schedule_slots_met still spilled after speeds were counted near the needed rank only.
Evidence: the sort-merge join that marks listed tests sorted the whole history and spilled 289 MB, although the other side is a short list of distinct site-hours.
Fix: tasks hold the listed site-hours, broadcast up to 200,000 rows and otherwise one partition each, and tests stream past them unsorted. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 840 s, shuffle 2.60 -> 1.67 GB, spill 0.86 -> 0.00 GB, read 2.51 -> 3.15 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 1315 -> 371 MB; at 6 GB of input CPU 5267 -> 3649 s, shuffle 16.07 -> 10.38 GB, spill 3.55 -> 0.00 GB, read 14.98 -> 18.87 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 1248 -> 539 MB; with hot keys, at 1 GB of input CPU 1199 -> 884 s, shuffle 2.44 -> 1.59 GB, spill 0.86 -> 0.00 GB, read 2.49 -> 3.12 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 1280 -> 370 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.config import DAY_TYPES, NO, PRINCIPAL, RAN, YES
 from linkaudit.functions.speed import share
-from linkaudit.operators.joins import checked_broadcast
+from linkaudit.operators.joins import checked_broadcast, held_side
 from linkaudit.operators.quantiles import exact_percentiles
 from linkaudit.operators.repeats import likely_members
 
@@ -34,11 +34,12 @@ def scenarios(history: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
     """Each test once as 'fleet' and once per named list that holds its day type, site and hour.
 
     Rows are marked in one pass and then repeated, so the history is read and cleaned once.
+    Tasks hold the listed site-hours, not the tests, of which there are many more.
     """
     names = [F.lit("fleet")]
     for name, rows in lists.items():
         mark = rows.select(*SITE_HOUR).distinct().withColumn(f"_in_{name}", F.lit(name))
-        history = history.join(mark, SITE_HOUR, "left")
+        history = history.join(held_side(mark), SITE_HOUR, "left")
         names.append(F.col(f"_in_{name}"))
     repeated = history.withColumn("scenario", F.explode(F.array_compact(F.array(*names))))
     return repeated.drop(*[f"_in_{name}" for name in lists])

@@ -21,6 +21,16 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def held_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint that tasks hold ``df``, the much shorter side of a join with distinct keys, in memory.
+
+    The longer side then needs no sorting.  A ``df`` of more than ``max_rows``
+    rows is not broadcast; each task holds only its own partition of it.
+    """
+    few = df.limit(max_rows + 1).count() <= max_rows
+    return df.hint("broadcast" if few else "shuffle_hash")
+
+
 def join_groups(df: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
     """Add the columns of ``values``, one row per group, to the rows of each group; null keys form groups too."""
     values = values.withColumnsRenamed({k: f"_of_{k}" for k in keys})

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkaudit.config import PRODUCTION, RAN, UNSTRATIFIED, YES
-from linkaudit.operators import ranking
+from linkaudit.operators import evaluate, ranking
 from linkaudit.operators.quantiles import exact_percentiles
 from linkaudit.plans.backtest import compare_lists
 from linkaudit.plans.common import recent, tables
@@ -52,6 +52,19 @@ def test_weights_count_like_repeated_rows(spark):
     assert sorted(weighted.collect()) == sorted(exact_percentiles(repeated, ["g"], ["v"], [0.05, 0.5, 0.7]).collect())
 
 
+def test_tests_are_not_sorted_to_meet_a_long_list(spark):
+    site = "if(id = 7, null, id) site_id"
+    history = spark.range(20).selectExpr("'hab' day_type", site, "6 hour").unionByName(
+        spark.range(20).selectExpr("'fds' day_type", site, "6 hour")
+    )
+    listed = spark.range(0, 1_000_000, 2).unionByName(spark.range(7, 8)).selectExpr("'hab' day_type", site, "6 hour")
+    found = evaluate.scenarios(history, {"schedule": listed.unionByName(listed)})
+    assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert found.where("scenario = 'fleet'").count() == 40
+    marked = found.where("scenario = 'schedule'").select("day_type", "site_id").collect()
+    assert sorted(map(tuple, marked)) == [("hab", i) for i in range(0, 20, 2)]
+
+
 def test_lists_are_compared_on_a_small_history(spark):
     # Made up for the test: site 1 is tested at 6 on both day types and drawn twice, site 2 at 7.
     good, bad = (YES,) * 3, ("No",) * 3
